@@ -48,13 +48,11 @@ def multiset_difference(source: DataFrame, target: DataFrame, cols: list[str]) -
     has more copies, ``extra`` when the target has, and ``n`` is the difference."""
     s = source.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_s"))
     t = target.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_t"))
+    t = t.select(*[F.col(c).alias(f"_t_{c}") for c in cols], "_t")
     # Null-safe full join on every column, since line content may hold nulls.
-    cond = None
-    for c in cols:
-        e = s[c].eqNullSafe(t[c])
-        cond = e if cond is None else cond & e
+    cond = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in cols]
     j = s.join(t, cond, "full")
-    merged = j.select(*[F.coalesce(s[c], t[c]).alias(c) for c in cols],
+    merged = j.select(*[F.coalesce(F.col(c), F.col(f"_t_{c}")).alias(c) for c in cols],
                       F.coalesce(F.col("_s"), F.lit(0)).alias("_s"),
                       F.coalesce(F.col("_t"), F.lit(0)).alias("_t"))
     diff = merged.filter(F.col("_s") != F.col("_t"))

@@ -552,7 +552,7 @@ def column_rules(table: str) -> list[tuple[str, str, Column]]:
             rules.append((f.name, "length", F.char_length(c) > limit))
         if isinstance(f.dataType, T.DecimalType):
             p, s = f.dataType.precision, f.dataType.scale
-            rules.append((f.name, "decimal_range", c.isNotNull() & F.try_cast(c, f"decimal({p},{s})").isNull()))
+            rules.append((f.name, "decimal_range", c.isNotNull() & c.try_cast(T.DecimalType(p, s)).isNull()))
     return rules
 
 
