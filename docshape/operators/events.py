@@ -4,10 +4,13 @@ hourly counts.  The streaming forms in ``docshape.streaming`` produce the same r
 
 from __future__ import annotations
 
+import sys
+
 import json
 from decimal import Decimal, ROUND_HALF_EVEN
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +18,10 @@ from pyspark.sql import types as T
 from docshape.functions.text import collection_name
 from docshape.operators.asof import asof_latest
 
+# Python workers receive this module's functions by value, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Ids given to events whose line carries none start with this prefix.
 GENERATED_ID_PREFIX = "gen:"
 # Keys of an event line that are columns of their own rather than payload.
@@ -184,10 +191,8 @@ def database_stats(events: DataFrame) -> DataFrame:
                     F.when(objects == 0, F.lit(None).cast("double")).otherwise(data / objects).alias("avgObjSize"))
 
 
-def settled_stats(events: DataFrame, stable_polls: int = 2, page_bytes: int = 4096,
-                  min_logical_bytes: int = 8192) -> DataFrame:
-    """Per case, the first poll whose storage fingerprint matched its predecessor on
-    ``stable_polls`` consecutive non-stale polls, else the case's last poll (``settled`` false).
+def poll_fingerprints(events: DataFrame, page_bytes: int = 4096, min_logical_bytes: int = 8192) -> DataFrame:
+    """db_stats polls with their storage fingerprint (as JSON text) and staleness.
 
     The fingerprint is the database storage and index bytes with the sorted (collection, storage,
     index bytes) of user collections; a poll is stale while a non-empty collection larger than
@@ -202,13 +207,22 @@ def settled_stats(events: DataFrame, stable_polls: int = 2, page_bytes: int = 40
     stale = F.exists(colls, lambda c: (F.coalesce(c["count"], F.lit(0)) > 0)
                      & (F.coalesce(c["size"], F.lit(0)) > min_logical_bytes)
                      & (F.coalesce(c["storageSize"], F.lit(0)) <= page_bytes))
+    return s.select("case", "event_id", "received_at", "poll", "storageSize", "indexSize",
+                    F.to_json(fp).alias("fingerprint"), stale.alias("stale"))
+
+
+def settled_stats(events: DataFrame, stable_polls: int = 2) -> DataFrame:
+    """Per case, the first poll whose fingerprint matched its predecessor on ``stable_polls``
+    consecutive non-stale polls (polls ordered by number, then arrival), else the case's last poll
+    with ``settled`` false."""
+    s = poll_fingerprints(events)
     w = Window.partitionBy("case").orderBy("poll", "received_at", "event_id")
-    s = s.withColumn("_fp", fp).withColumn("_stale", stale).withColumn("_rank", F.row_number().over(w))
-    s = s.withColumn("_match", ~F.col("_stale") & F.coalesce(F.lag("_fp").over(w) == F.col("_fp"), F.lit(False)))
+    s = s.withColumn("_rank", F.row_number().over(w)).withColumn(
+        "_match", ~F.col("stale") & F.coalesce(F.lag("fingerprint").over(w) == F.col("fingerprint"), F.lit(False)))
     # The counter reaches stable_polls exactly where the last stable_polls polls all matched.
-    run = F.min(F.col("_match").cast("int")).over(w.rowsBetween(-(stable_polls - 1), 0))
-    full = F.count(F.lit(1)).over(w.rowsBetween(-(stable_polls - 1), 0)) == stable_polls
-    s = s.withColumn("_settles", (run == 1) & full)
+    window = w.rowsBetween(-(stable_polls - 1), 0)
+    s = s.withColumn("_settles", (F.min(F.col("_match").cast("int")).over(window) == 1)
+                     & (F.count(F.lit(1)).over(window) == stable_polls))
     per_case = s.groupBy("case").agg(
         F.min_by(F.struct("event_id", "poll", "storageSize", "indexSize"),
                  F.when(F.col("_settles"), F.col("_rank"))).alias("_first"),
