@@ -14,6 +14,8 @@ from docshape.functions.jsonv import as_long, as_map, as_text, is_integer, is_nu
 from docshape.functions.text import database_slug
 from docshape.operators import indexes as ix
 from docshape.operators.validation import record_errors
+from docshape.session import new_run_dir
+from docshape.sources.sinks import write_collection
 from docshape.sources.tables import read_table
 
 
@@ -94,15 +96,23 @@ def index_prefix_coverage(spark: SparkSession, root: str) -> DataFrame:
     return ix.prefix_coverage(well_formed_specs(spark, root), ["case_name", "collection"])
 
 
-def validate_case_inputs(spark: SparkSession, root: str) -> DataFrame:
-    """Intake and sizing-input files checked against their rules: the flag, the number of broken
-    rules and their messages."""
+def case_input_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Intake and sizing-input files checked against their rules, with the messages of every
+    broken rule."""
     files = read_table(spark, root, "case_files").filter(F.col("kind").isin("intake", "sizing_inputs"))
     checked = files.select("case_name", "path", "kind", record_errors(F.col("content"), F.col("kind")).alias("errors"))
     return checked.select("case_name", "path", "kind", (F.size("errors") == 0).alias("valid"),
                           F.size("errors").cast("int").alias("error_count"), "errors")
 
 
+def validate_case_inputs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate every intake and sizing-input file; the messages are written beside the flags
+    (``out/errors``) and the flags are returned."""
+    out = out or new_run_dir(spark, "validate_case_inputs")
+    write_collection(case_input_errors(spark, root), f"{out}/errors")
+    return spark.read.parquet(f"{out}/errors").drop("errors")
+
+
 def case_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One row per case and table of its intake's production row counts."""
     files = case_files(spark, root, "intake")
