@@ -140,83 +140,92 @@ def recent_events_stream(spark: SparkSession, root: str, n: int = 500, out: str
 
 SEGMENT_OUT = ("run_id string, segment int, text string, fragments int, started_at timestamp, "
                "ended_at timestamp, version long")
+SEGMENT_COLUMNS = ["run_id", "segment", "text", "fragments", "started_at", "ended_at", "version"]
+
+
+def _segments(events: list) -> list[dict]:
+    """Segments of one run's events [received_at, id, is_text, text] in (received_at, id) order."""
+    out, open_seg = [], None
+    for t, _, is_text, text in sorted(events, key=lambda e: (e[0], e[1])):
+        if not is_text:
+            open_seg = None
+            continue
+        if open_seg is None:
+            open_seg = {"segment": len(out) + 1, "text": "", "fragments": 0, "started": t, "ended": t}
+            out.append(open_seg)
+        open_seg["text"] += text
+        open_seg["fragments"] += 1
+        open_seg["ended"] = t
+    return out
 
 
 def _segment_update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    s = json.loads(state.get[0]) if state.exists else {"next": 1, "open": None, "version": 0}
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["received_at", "id"], kind="stable")
-    touched = {}
-    for r in rows.itertuples(index=False):
-        if r.type == "assistant_text":
-            if r.text is None or r.text == "":
+    events, version = (json.loads(state.get[0]), state.get[1]) if state.exists else ([], 0)
+    for pdf in pdfs:
+        for r in pdf.itertuples(index=False):
+            is_text = r.type == "assistant_text"
+            if is_text and (r.text is None or r.text == ""):
                 continue
-            t = _micros(r.received_at)
-            if s["open"] is None:
-                s["open"] = {"segment": s["next"], "text": "", "fragments": 0, "started": t, "ended": t}
-                s["next"] += 1
-            o = s["open"]
-            o["text"] += r.text
-            o["fragments"] += 1
-            o["ended"] = t
-            touched[o["segment"]] = dict(o)
-        else:
-            s["open"] = None
-    s["version"] += 1
-    state.update((json.dumps(s),))
-    yield pd.DataFrame([{"run_id": key[0], "segment": seg["segment"], "text": seg["text"],
-                         "fragments": seg["fragments"], "started_at": _ts(seg["started"]),
-                         "ended_at": _ts(seg["ended"]), "version": s["version"]} for seg in touched.values()],
-                       columns=["run_id", "segment", "text", "fragments", "started_at", "ended_at", "version"])
+            events.append([_micros(r.received_at), r.id, is_text, r.text if is_text else None])
+    version += 1
+    state.update((json.dumps(events), version))
+    yield pd.DataFrame([{"run_id": key[0], "segment": g["segment"], "text": g["text"], "fragments": g["fragments"],
+                         "started_at": _ts(g["started"]), "ended_at": _ts(g["ended"]), "version": version}
+                        for g in _segments(events)], columns=SEGMENT_COLUMNS)
 
 
 def coalesce_text_runs_stream(spark: SparkSession, root: str, out: str | None = None,
                               max_files: int | None = None) -> DataFrame:
-    """Text segments per run built as the feed arrives; the open segment is the state, and every
-    change to a segment is emitted, so a segment still open when the stream ends is included."""
+    """Text segments per run built as the feed arrives.  A run's events (one agent turn; empty
+    fragments dropped) are its state, and each batch re-emits the run's segments as a new version,
+    so events arriving out of order still give the batch segments, and a segment still open when
+    the stream ends is included."""
     out = out or new_run_dir(spark, "coalesce_text_runs_stream")
     events = event_stream(spark, root, max_files).select(
         F.get_json_object("payload", "$.run_id").alias("run_id"), "received_at", "id", "type",
         F.get_json_object("payload", "$.text").alias("text")).filter(F.col("run_id").isNotNull())
     updates = events.groupBy("run_id").applyInPandasWithState(
-        _segment_update, SEGMENT_OUT, "s string", "append", GroupStateTimeout.NoTimeout)
+        _segment_update, SEGMENT_OUT, "events string, version long", "append", GroupStateTimeout.NoTimeout)
     run_to_files(updates, f"{out}/changes", f"{out}/_checkpoints/changes")
-    return latest_versions(spark, f"{out}/changes", ["run_id", "segment"])
+    return latest_snapshots(spark, f"{out}/changes", ["run_id"])
 
 
 # ---------------------------------------------------------------------------------------------
 # Approval notifications
 
 
-APPROVAL_OUT = "case string, ordinal int, status string, received_at timestamp"
+APPROVAL_OUT = "case string, ordinal int, status string, received_at timestamp, version long"
+APPROVAL_COLUMNS = ["case", "ordinal", "status", "received_at", "version"]
 
 
 def _approval_update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    has_last, last, ordinal = state.get if state.exists else (False, None, 0)
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["received_at", "id"], kind="stable")
-    out = []
-    for r in rows.itertuples(index=False):
-        status = None if pd.isna(r.status) else r.status
-        if not has_last or status != last:
-            ordinal += 1
-            out.append({"case": key[0], "ordinal": ordinal, "status": status, "received_at": r.received_at})
-            has_last, last = True, status
-    state.update((has_last, last, ordinal))
-    yield pd.DataFrame(out, columns=["case", "ordinal", "status", "received_at"])
+    seen, version = (json.loads(state.get[0]), state.get[1]) if state.exists else ([], 0)
+    for pdf in pdfs:
+        for r in pdf.itertuples(index=False):
+            seen.append([_micros(r.received_at), r.id, None if pd.isna(r.status) else r.status])
+    emitted, last, first = [], None, True
+    for t, _, status in sorted(seen, key=lambda e: (e[0], e[1])):
+        if first or status != last:
+            emitted.append({"case": key[0], "ordinal": len(emitted) + 1, "status": status, "received_at": _ts(t)})
+        first, last = False, status
+    version += 1
+    state.update((json.dumps(seen), version))
+    yield pd.DataFrame([dict(e, version=version) for e in emitted], columns=APPROVAL_COLUMNS)
 
 
 def approval_changes_stream(spark: SparkSession, root: str, out: str | None = None,
                             max_files: int | None = None) -> DataFrame:
-    """Approval notifications from the live feed; the last emitted status is the state, so a
-    repeat after a different status is emitted again."""
+    """Approval notifications from the live feed.  A case's approval events are its state (a few
+    per case), so a repeat after a different status is emitted again and late events fall into
+    place; each batch re-emits the case's notifications as a new version."""
     out = out or new_run_dir(spark, "approval_changes_stream")
     events = event_stream(spark, root, max_files).filter(
         (F.col("type") == "approval_changed") & F.col("case").isNotNull()).select(
         "case", "received_at", "id", F.get_json_object("payload", "$.status").alias("status"))
     updates = events.groupBy("case").applyInPandasWithState(
-        _approval_update, APPROVAL_OUT, "has_last boolean, last string, ordinal int", "append",
-        GroupStateTimeout.NoTimeout)
+        _approval_update, APPROVAL_OUT, "seen string, version long", "append", GroupStateTimeout.NoTimeout)
     run_to_files(updates, f"{out}/changes", f"{out}/_checkpoints/changes")
-    return spark.read.parquet(f"{out}/changes")
+    return latest_snapshots(spark, f"{out}/changes", ["case"])
 
 
 # ---------------------------------------------------------------------------------------------
