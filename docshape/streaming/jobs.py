@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -61,45 +61,52 @@ def ingest_progress_events(spark: SparkSession, root: str, out: str | None = Non
 # Current order status
 
 
-STATUS_OUT = ("org_id string, order_id string, current_status string, since timestamp, "
-              "transitions long, out_of_order long, version long")
+def late_rows(trail: Column) -> Column:
+    """Rows of a trail (array of struct(seq, changed_at)) whose time is earlier than that of some
+    row with a lower seq: one pass over the trail sorted by seq, carrying the latest time seen
+    before the current seq."""
+    ts = "timestamp"
+    init = F.struct(F.lit(None).cast(ts).alias("prev"), F.lit(None).cast("long").alias("seq"),
+                    F.lit(None).cast(ts).alias("cur"), F.lit(0).cast("long").alias("late"))
 
+    def step(acc, x):
+        new_seq = acc["seq"].isNull() | (x["seq"] != acc["seq"])
+        prev = F.when(new_seq, F.greatest(acc["prev"], acc["cur"])).otherwise(acc["prev"])
+        cur = F.when(new_seq, x["changed_at"]).otherwise(F.greatest(acc["cur"], x["changed_at"]))
+        late = acc["late"] + F.coalesce((x["changed_at"] < prev).cast("long"), F.lit(0).cast("long"))
+        return F.struct(prev.alias("prev"), x["seq"].alias("seq"), cur.alias("cur"), late.alias("late"))
 
-def _status_update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows, version = (set(map(tuple, json.loads(state.get[0]))), state.get[1]) if state.exists else (set(), 0)
-    for pdf in pdfs:
-        for r in pdf.itertuples(index=False):
-            rows.add((int(r.seq), _micros(r.changed_at), r.to_status, r.from_status, r.changed_by, r.reason_code))
-    best = max(rows, key=lambda r: (r[0], r[1], r[2]))
-    late, seen_max, by_seq = 0, None, sorted(rows, key=lambda r: r[0])
-    i = 0
-    while i < len(by_seq):
-        j = i
-        while j < len(by_seq) and by_seq[j][0] == by_seq[i][0]:
-            j += 1
-        group = by_seq[i:j]
-        if seen_max is not None:
-            late += sum(1 for r in group if r[1] < seen_max)
-        group_max = max(r[1] for r in group)
-        seen_max = group_max if seen_max is None else max(seen_max, group_max)
-        i = j
-    version += 1
-    state.update((json.dumps(sorted(rows, key=lambda r: tuple("" if v is None else str(v) for v in r))), version))
-    yield pd.DataFrame([{
-        "org_id": key[0], "order_id": key[1], "current_status": best[2].strip(" ").upper(),
-        "since": _ts(best[1]), "transitions": len(rows), "out_of_order": late, "version": version}])
+    return F.aggregate(F.array_sort(trail), init, step, lambda acc: acc["late"])
 
 
 def current_order_status_stream(spark: SparkSession, root: str, out: str | None = None,
                                 max_files: int | None = None) -> DataFrame:
-    """Current status per order kept up to date while the trail arrives; each order's distinct
-    rows are its state, so late rows re-decide it exactly."""
+    """Current status per order kept up to date while the trail arrives, late rows included.
+
+    A JVM streaming aggregate: exact repeats are dropped by streaming de-duplication, and per
+    order the state holds the best row (``max_by``), the number of distinct rows and the (seq,
+    changed_at) pairs from which late rows are counted.  Each micro-batch appends the orders it
+    changed, tagged with the batch id, so replaying a batch after a failure rewrites the same
+    rows; the result is the newest version per order.
+    """
     out = out or new_run_dir(spark, "current_order_status_stream")
-    trail = stream_table(spark, root, "order_status_history", max_files)
-    updates = trail.groupBy(*ORDER_KEY).applyInPandasWithState(
-        _status_update, STATUS_OUT, "rows string, version long", "append", GroupStateTimeout.NoTimeout)
-    run_to_files(updates, f"{out}/changes", f"{out}/_checkpoints/changes")
-    return latest_versions(spark, f"{out}/changes", ORDER_KEY)
+    trail = stream_table(spark, root, "order_status_history", max_files).dropDuplicates()
+    agg = trail.groupBy(*ORDER_KEY).agg(
+        F.max_by(F.struct("to_status", "changed_at"), F.struct("seq", "changed_at", "to_status")).alias("_b"),
+        F.count(F.lit(1)).alias("transitions"),
+        F.collect_list(F.struct("seq", "changed_at")).alias("_trail"))
+    rows = agg.select(*ORDER_KEY, F.upper(F.trim(F.col("_b.to_status"))).alias("current_status"),
+                      F.col("_b.changed_at").alias("since"), F.col("transitions").cast("long"),
+                      late_rows(F.col("_trail")).alias("out_of_order"))
+    changes = f"{out}/changes"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").parquet(changes)
+
+    query = (rows.writeStream.outputMode("update").foreachBatch(write_batch)
+             .option("checkpointLocation", f"{out}/_checkpoints/changes").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return latest_versions(spark, changes, ORDER_KEY).dropDuplicates(ORDER_KEY)
 
 
 # ---------------------------------------------------------------------------------------------
