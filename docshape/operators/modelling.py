@@ -41,12 +41,14 @@ def child_arrays(child: DataFrame, on: list[str], into: str, fields: list[str],
     then the remaining fields; ``distinct`` keeps exact repeats once.
     """
     sort_cols = order_by + [f for f in fields if f not in order_by]
-    elem = F.struct(F.struct(*[F.col(c) for c in sort_cols]).alias("k"),
-                    F.struct(*[F.col(c) for c in fields]).alias("v"))
-    arr = F.sort_array(F.collect_list(elem))
+    # One flat struct in sort order: sorting it orders the children, and a projection then puts
+    # the fields in document order.  (A struct nesting a sort key and a payload costs several
+    # times more to aggregate and sort.)
+    arr = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in sort_cols])))
     if distinct:
         arr = F.array_distinct(arr)
-    return child.groupBy(*on).agg(F.transform(arr, lambda x: x["v"]).alias(into))
+    return child.groupBy(*on).agg(
+        F.transform(arr, lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias(into))
 
 
 def embed_children(parent: DataFrame, child: DataFrame, on: list[str], into: str,
@@ -88,9 +90,8 @@ def embed_latest(parent: DataFrame, events: DataFrame, on: list[str], into: str,
     w = Window.partitionBy(*on).orderBy(*newest_first)
     top = ev.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n)
     arrays = top.groupBy(*on).agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct(F.col("_rank"), F.struct(*fields).alias("v")))),
-            lambda x: x["v"]).alias(into))
+        F.transform(F.sort_array(F.collect_list(F.struct("_rank", *fields))),
+                    lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias(into))
     joined = parent.join(counts, on, "left").join(arrays, on, "left")
     return (joined.withColumn(count_as, F.coalesce(F.col(count_as), F.lit(0)).cast("long"))
             .withColumn(into, F.coalesce(F.col(into), empty_array_like(joined, into))))
