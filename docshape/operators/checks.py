@@ -11,7 +11,7 @@ def check_unique(df: DataFrame, keys: list[str], distinct_rows: bool = False) ->
     """Key values held by more than one counted row, with ``n`` the count.  With
     ``distinct_rows`` exact repeats count once.  Partial aggregation combines counts map-side, so a
     hot key costs one row per task in the shuffle."""
-    rows = df.dropDuplicates() if distinct_rows else df
+    rows = df.repartition(*keys).dropDuplicates() if distinct_rows else df
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
 
 
