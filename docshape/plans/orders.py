@@ -609,6 +609,34 @@ def embedded_cardinality(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def child_count_profile(spark: SparkSession, root: str, large: int = 1000, accuracy: int = 10000) -> DataFrame:
+    """How many children each parent holds, per embedding pair: parents, children, approximate
+    median and 99th percentile, the maximum and the parents holding more than ``large`` children,
+    which are the arrays to cap (embed only the newest) or keep as a separate collection.
+
+    Children are counted per parent with a partial aggregate and joined to the distinct parent
+    keys (a parent without children counts 0, children without a parent are not counted); the
+    quantiles are mergeable sketches, so no parent's children are ever gathered in one place.
+    """
+    parts = []
+    for parent, child, key in EMBEDDING_PAIRS:
+        counts = read_table(spark, root, child).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+        parents = read_table(spark, root, parent).select(*key).distinct()
+        per = parents.join(counts, key, "left").select(F.coalesce(F.col("n"), F.lit(0)).alias("n"))
+        q = F.percentile_approx("n", [0.5, 0.99], accuracy)
+        parts.append(per.agg(
+            F.count(F.lit(1)).cast("long").alias("parents"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("children"),
+            q.alias("_q"), F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("max_children"),
+            F.count_if(F.col("n") > large).cast("long").alias("parents_over_limit")).select(
+            F.lit(parent).alias("parent_table"), F.lit(child).alias("child_table"), "parents", "children",
+            F.col("_q")[0].cast("long").alias("p50_children"), F.col("_q")[1].cast("long").alias("p99_children"),
+            "max_children", "parents_over_limit"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 EMBEDDED_CARDINALITY_SQL = " UNION ALL ".join(
     f"SELECT '{p}' AS parent_table, '{c}' AS child_table, pc AS parent_count, cc AS child_count, "
     f"cc / pc AS avg_cardinality, pc::VARCHAR || ':' || cc::VARCHAR AS ratio_label FROM "

@@ -123,3 +123,16 @@ def test_case_outputs_run(spark, sf001):
     assert cases.validate_case_inputs(spark, sf001).filter(~F.col("valid")).count() > 0
     assert cases.production_document_count(spark, sf001).count() > 0
     assert cases.retarget_indexes(spark, sf001).filter(F.col("action") == "subsumed").count() > 0
+
+
+def test_child_count_profile(spark, sf001):
+    prof = {(r.parent_table, r.child_table): r for r in orders.child_count_profile(spark, sf001).collect()}
+    for parent, child, key in orders.EMBEDDING_PAIRS:
+        parents = read_table(spark, sf001, parent).select(*key).distinct()
+        counts = read_table(spark, sf001, child).groupBy(*key).count()
+        ns = sorted(r[0] for r in parents.join(counts, key, "left").select(F.coalesce(F.col("count"), F.lit(0))).collect())
+        r = prof[(parent, child)]
+        assert (r.parents, r.children, r.max_children) == (len(ns), sum(ns), ns[-1])
+        for q, v in [(0.5, r.p50_children), (0.99, r.p99_children)]:
+            lo, hi = sum(1 for x in ns if x < v), sum(1 for x in ns if x <= v)
+            assert lo - 0.01 * len(ns) - 1 <= q * len(ns) <= hi + 0.01 * len(ns) + 1
