@@ -870,19 +870,26 @@ INDEX_CANDIDATES = [
 ]
 
 
-def approx_index_distinct_keys(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_index_distinct_keys(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
     """Exact rows and HyperLogLog++ distinct key tuples per candidate index, one aggregate pass per
-    table.  Sketches merge map-side, so memory per task is fixed whatever the data size."""
+    table.  Sketches merge map-side, so memory per task is fixed whatever the data size.
+
+    ``rsd`` 0.02 gives 4096 registers, a standard error of 1.6%, so the estimate is within 5% of
+    the true count with well over 95% confidence; a smaller ``rsd`` quadruples the registers per
+    halving and slows every row's update.
+
+    Each table's candidates are aggregated together and unpivoted with ``inline`` afterwards; a
+    separate select per candidate would let column pruning split the aggregate into one scan each.
+    """
     parts = []
     for table in ["order_header", "order_line"]:
         cands = [(lbl, cols) for lbl, t, cols in INDEX_CANDIDATES if t == table]
         df = read_table(spark, root, table)
-        agg = df.agg(F.count(F.lit(1)).alias("rows"), *[
-            F.approx_count_distinct(F.struct(*cols), rsd).alias(f"a{i}") for i, (_, cols) in enumerate(cands)])
-        for i, (lbl, _) in enumerate(cands):
-            parts.append(agg.select(F.lit(lbl).alias("index_fields"), F.col("rows").cast("long"),
-                                    F.col(f"a{i}").cast("long").alias("approx_distinct")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        agg = df.agg(F.count(F.lit(1)).cast("long").alias("rows"), *[
+            F.approx_count_distinct(F.struct(*cols), rsd).cast("long").alias(f"a{i}")
+            for i, (_, cols) in enumerate(cands)])
+        rows = F.array(*[F.struct(F.lit(lbl).alias("index_fields"), F.col("rows").alias("rows"),
+                                  F.col(f"a{i}").alias("approx_distinct"))
+                         for i, (lbl, _) in enumerate(cands)])
+        parts.append(agg.select(F.inline(rows)))
+    return parts[0].unionByName(parts[1])
