@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docshape.functions.bson import bson_document_size
+from docshape.functions.bson import array_element_overhead, bson_document_size, element_size
 from docshape.functions.text import normalize_code
 from docshape.operators.modelling import (
     Collection, Embedded, apply_model, distinct_rows, embed_latest,
 )
 from docshape.plans.orders import (
-    LINE_FIELDS, ORDER_KEY, collection_size_summary, distinct_headers, distinct_lines,
+    LINE_FIELDS, MAX_DOCUMENT_BYTES, ORDER_KEY, collection_size_summary, distinct_headers, distinct_lines,
     order_documents, order_sizes_from,
 )
 from docshape.session import new_run_dir
@@ -375,6 +375,52 @@ def embed_recent_shipment_events(spark: SparkSession, root: str, n: int = 5) ->
     return shipment_documents(read_table(spark, root, "shipment"), read_table(spark, root, "shipment_event"), n)
 
 
+def shipment_sizes(shipment: DataFrame, shipment_event: DataFrame, n: int = 5) -> DataFrame:
+    """Per shipment, the encoded bytes of its document with every distinct event embedded
+    (``all_bytes``) and with only the newest ``n`` (``recent_bytes``), laid out as
+    ``shipment_documents``; no array is built.
+
+    Each event's element document depends on that event alone, so the full array is a plain
+    partial aggregate (one partial row per task for a hot shipment) and the newest ``n`` are a
+    per-key top-k that Spark limits before the shuffle.
+    """
+    ev = shipment_event.select(*SHIPMENT_KEY, *EVENT_FIELDS).dropDuplicates()
+    elem = bson_document_size(SCHEMAS["shipment_event"], EVENT_FIELDS, with_object_id=False)
+    every = ev.groupBy(*SHIPMENT_KEY).agg(F.count(F.lit(1)).alias("_k"), F.sum(elem).alias("_all"))
+    w = Window.partitionBy(*SHIPMENT_KEY).orderBy(*newest_event_first())
+    recent = (ev.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
+              .groupBy(*SHIPMENT_KEY).agg(F.count(F.lit(1)).alias("_kn"), F.sum(elem).alias("_recent")))
+    ships = shipment.select(*SHIPMENT_KEY, "order_id", "shipment_status")
+    j = ships.join(every, SHIPMENT_KEY, "left").join(recent, SHIPMENT_KEY, "left")
+    k, kn = F.coalesce(F.col("_k"), F.lit(0)), F.coalesce(F.col("_kn"), F.lit(0))
+    base = (bson_document_size(SCHEMAS["shipment"], ["org_id", "shipment_id", "order_id", "shipment_status"])
+            + element_size("event_count", F.lit(8)))
+    all_bytes = base + element_size("events", array_element_overhead(k) + F.coalesce(F.col("_all"), F.lit(0)))
+    recent_bytes = base + element_size("events", array_element_overhead(kn) + F.coalesce(F.col("_recent"), F.lit(0)))
+    return j.select(*SHIPMENT_KEY, k.cast("long").alias("event_count"), all_bytes.cast("long").alias("all_bytes"),
+                    recent_bytes.cast("long").alias("recent_bytes"))
+
+
+def shipment_collection_sizes(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The shipments collection sized both ways, to decide between embedding every carrier event
+    and keeping only the newest ``n`` inline: per variant the documents, total and average bytes,
+    the largest document and how many exceed the document size limit."""
+    sizes = shipment_sizes(read_table(spark, root, "shipment"), read_table(spark, root, "shipment_event"), n)
+    agg = sizes.agg(
+        F.count(F.lit(1)).alias("documents"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"{c}_size") for c in ["all_bytes", "recent_bytes"]],
+        *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(f"{c}_max") for c in ["all_bytes", "recent_bytes"]],
+        *[F.count_if(F.col(c) > MAX_DOCUMENT_BYTES).cast("long").alias(f"{c}_over") for c in ["all_bytes", "recent_bytes"]])
+    variants = F.array(*[
+        F.struct(F.lit(label).alias("variant"), F.col("documents").cast("long").alias("documents"),
+                 F.col(f"{c}_size").alias("size"),
+                 F.when(F.col("documents") == 0, F.lit(0)).otherwise(
+                     F.floor(F.col(f"{c}_size") / F.col("documents"))).cast("long").alias("avgObjSize"),
+                 F.col(f"{c}_max").alias("max_bytes"), F.col(f"{c}_over").alias("over_limit"))
+        for label, c in [("all_events", "all_bytes"), (f"newest_{n}", "recent_bytes")]])
+    return agg.select(F.inline(variants))
+
+
 RECENT_SHIPMENT_EVENTS_SQL = """
 WITH e AS (SELECT DISTINCT org_id, shipment_id, event_seq, event_type, event_at, location_code, payload_json
            FROM shipment_event),

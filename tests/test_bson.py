@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from docshape.functions.bson import bson_document_size, index_digits_total
 from docshape.operators.modelling import embed_children
-from docshape.plans import orders
+from docshape.plans import fulfillment, orders
 from docshape.sources.tables import read_table
 
 T0 = datetime.datetime(2025, 1, 1, 12, 0, 0)
@@ -68,3 +68,25 @@ def test_document_grows_by_a_fixed_amount_per_line(spark, sf001):
     sizes = orders.order_sizes_from(spark, sf001)
     assert sizes.filter(F.col("lines") == 0).count() >= 0
     assert sizes.filter(F.col("bson_bytes") <= 0).count() == 0
+
+
+def _built_shipment_sizes(spark, root, n):
+    docs = fulfillment.shipment_documents(read_table(spark, root, "shipment"),
+                                          read_table(spark, root, "shipment_event"), n)
+    return {(r.org_id, r.shipment_id): r.b for r in
+            docs.select("org_id", "shipment_id", bson_document_size(docs.schema).alias("b")).collect()}
+
+
+def test_shipment_sizes_equal_sizes_of_built_documents(spark, data_dir):
+    for root in [f"{data_dir}/sf0.01", f"{data_dir}/odd"]:
+        got = {(r.org_id, r.shipment_id): r for r in fulfillment.shipment_sizes(
+            read_table(spark, root, "shipment"), read_table(spark, root, "shipment_event"), 5).collect()}
+        recent = _built_shipment_sizes(spark, root, 5)
+        every = _built_shipment_sizes(spark, root, 1_000_000)
+        assert set(got) == set(recent) == set(every)
+        assert all(got[k].recent_bytes == recent[k] and got[k].all_bytes == every[k] for k in got)
+        summary = {r.variant: r for r in fulfillment.shipment_collection_sizes(spark, root).collect()}
+        assert summary["all_events"].size == sum(every.values())
+        assert summary["newest_5"].size == sum(recent.values())
+        assert summary["newest_5"].max_bytes == max(recent.values())
+        assert summary["all_events"].documents == len(every)
