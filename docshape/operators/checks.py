@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 def check_unique(df: DataFrame, keys: list[str], distinct_rows: bool = False) -> DataFrame:
     """Key values held by more than one counted row, with ``n`` the count.  With
-    ``distinct_rows`` exact repeats count once.  Partial aggregation combines counts map-side, so a
-    hot key costs one row per task in the shuffle."""
-    rows = df.repartition(*keys).dropDuplicates() if distinct_rows else df
+    ``distinct_rows`` exact repeats count once.  Copies are removed and counts combined map-side,
+    so a hot key or a large group of copies costs one row per task in each shuffle."""
+    rows = df.dropDuplicates() if distinct_rows else df
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
 
 
@@ -63,29 +63,35 @@ def multiset_difference(source: DataFrame, target: DataFrame, cols: list[str]) -
 
 def copies_and_conflicts(df: DataFrame, key: list[str]) -> DataFrame:
     """One row per distinct row with ``copies`` (input rows equal to it, nulls equal) and
-    ``conflict`` (another distinct row shares its key).  One shuffle on the key serves the
-    grouping and the window."""
+    ``conflict`` (another distinct row shares its key, nulls equal).
+
+    Copies are counted map-side before the shuffle, so a group of re-delivered copies crosses it
+    as one row per task; the key window then sees distinct rows only.
+    """
     cols = df.columns
-    grouped = df.repartition(*key).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    w = Window.partitionBy(*key)
-    return grouped.withColumn("conflict", F.count(F.lit(1)).over(w) > 1)
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    variants = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    return grouped.select(*cols, "copies", (variants > 1).alias("conflict"))
 
 
 def quarantine_reasons(df: DataFrame, key: list[str], required: list[str]) -> DataFrame:
-    """Each input row with the array of reasons it is bad: ``null_required`` (a NOT NULL column is
-    null), ``duplicate_row`` (an exact copy of an earlier row) and ``key_conflict`` (its key is
-    shared with a different row).  One shuffle on the key serves both windows."""
+    """Input rows with the reasons they are bad, as at most two rows per distinct input row, each
+    with ``rows``, the number of input rows it stands for.
+
+    Reasons: ``null_required`` (a NOT NULL column is null), ``duplicate_row`` (an exact copy of an
+    earlier row) and ``key_conflict`` (its key is shared with a different row).  A distinct row's
+    first copy carries its own reasons; its other copies become one row with ``rows`` = copies - 1
+    that adds ``duplicate_row``.  Nothing is expanded, so a group of copies never becomes one
+    task's work; ``reasons`` is empty for good rows, and every good row has ``rows`` = 1.
+    """
     cols = df.columns
     any_null = F.lit(False)
     for c in required:
         any_null = any_null | F.col(c).isNull()
-    by_key = Window.partitionBy(*key)
-    by_row = Window.partitionBy(*cols).orderBy(*cols)
-    marked = df.repartition(*key).withColumn("_copy", F.row_number().over(by_row))
-    # Two different rows share the key exactly when the key's smallest and largest rows differ.
-    conflict = F.min(F.struct(*cols)).over(by_key) != F.max(F.struct(*cols)).over(by_key)
-    reasons = F.array_compact(F.array(
-        F.when(any_null, F.lit("null_required")),
-        F.when(F.col("_copy") > 1, F.lit("duplicate_row")),
-        F.when(conflict, F.lit("key_conflict"))))
-    return marked.withColumn("reasons", reasons).drop("_copy")
+    counted = copies_and_conflicts(df, key)
+    own = [F.when(any_null, F.lit("null_required")), F.when(F.col("conflict"), F.lit("key_conflict"))]
+    first = F.struct(F.lit(1).cast("long").alias("rows"), F.array_compact(F.array(*own)).alias("reasons"))
+    rest = F.struct((F.col("copies") - 1).cast("long").alias("rows"), F.array_compact(F.array(
+        own[0], F.lit("duplicate_row"), own[1])).alias("reasons"))
+    parts = F.filter(F.array(first, rest), lambda p: p["rows"] > 0)
+    return counted.select(*cols, F.inline(parts))

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact distinct rows, shuffled once on ``keys``.
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Exact distinct rows, copies removed map-side before the shuffle.
 
-    Hash partitioning on the key satisfies the clustering that both the de-duplication (all
-    columns) and any later per-key aggregate, window or join need, so only one exchange is planned.
+    A group of re-delivered copies, however large, crosses the exchange as one row per task, and
+    the exchange hashes whole rows, so the distinct rows of a hot key spread over tasks too.  Steps
+    that follow aggregate per key with their own partial aggregation.
     """
-    return df.repartition(*keys).dropDuplicates()
+    return df.dropDuplicates()
 
 
 def map_columns(df: DataFrame, mapping: dict[str, Column | str]) -> DataFrame:

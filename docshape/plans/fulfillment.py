@@ -43,7 +43,7 @@ def current_status(history: DataFrame) -> DataFrame:
     The trail is shuffled once on the order key; the late-row window and the aggregate run on that
     partitioning.  ``max_by`` keeps one row per order, so no order's trail is ever collected.
     """
-    h = distinct_rows(history, ORDER_KEY)
+    h = distinct_rows(history)
     earlier = Window.partitionBy(*ORDER_KEY).orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
     h = h.withColumn("_late", F.col("changed_at") < F.max("changed_at").over(earlier))
     best = F.max_by(F.struct("to_status", "changed_at"), F.struct("seq", "changed_at", "to_status"))
@@ -171,11 +171,11 @@ FROM c WHERE rn = 1
 def export_order_history(spark: SparkSession, root: str) -> DataFrame:
     """Full audit trail per order: distinct status changes and the carrier events of its shipments,
     numbered by time, then source (shipment before status), detail, seq and event."""
-    hist = distinct_rows(read_table(spark, root, "order_status_history"), ORDER_KEY).select(
+    hist = distinct_rows(read_table(spark, root, "order_status_history")).select(
         *ORDER_KEY, F.col("changed_at").alias("at"), F.lit("status").alias("source"), "seq",
         F.col("to_status").alias("event"), F.col("from_status").alias("detail"))
     ships = read_table(spark, root, "shipment").select(*SHIPMENT_KEY, "order_id").dropDuplicates()
-    events = distinct_rows(read_table(spark, root, "shipment_event"), SHIPMENT_KEY).join(ships, SHIPMENT_KEY, "inner")
+    events = distinct_rows(read_table(spark, root, "shipment_event")).join(ships, SHIPMENT_KEY, "inner")
     ev = events.select(*ORDER_KEY, F.col("event_at").alias("at"), F.lit("shipment").alias("source"),
                        F.col("event_seq").alias("seq"), F.col("event_type").alias("event"),
                        F.col("shipment_id").alias("detail"))

@@ -41,11 +41,11 @@ MAX_DOCUMENT_BYTES = 16 * 1024 * 1024
 
 
 def distinct_headers(header: DataFrame) -> DataFrame:
-    return distinct_rows(header.select(*HEADER_COLUMNS), ORDER_KEY)
+    return distinct_rows(header.select(*HEADER_COLUMNS))
 
 
 def distinct_lines(line: DataFrame) -> DataFrame:
-    return distinct_rows(line.select(*LINE_COLUMNS), ORDER_KEY)
+    return distinct_rows(line.select(*LINE_COLUMNS))
 
 
 def order_documents(header: DataFrame, line: DataFrame) -> DataFrame:
@@ -219,7 +219,8 @@ def load_extracts(spark: SparkSession, root: str, out: str | None = None,
                   tables: list[str] | None = None) -> str:
     """Typed load of each extract with its NOT NULL and key rules checked.  Each table is written
     once, partitioned by ``status`` (good / bad) with the reasons of bad rows, so one pass over the
-    input serves both outputs and a rerun replaces both."""
+    input serves both outputs and a rerun replaces both.  Every written row has ``rows``, the input
+    rows it stands for: 1 for good rows, the number of surplus copies for a row of duplicates."""
     out = out or new_run_dir(spark, "load_and_quarantine_extracts")
     for name in tables or EXTRACTS:
         df = read_table(spark, root, name)
@@ -237,11 +238,11 @@ def load_and_quarantine_extracts(spark: SparkSession, root: str, out: str | None
     parts = []
     for name in EXTRACTS:
         bad = spark.read.parquet(f"{out}/{name}").filter(F.col("status") == "bad")
-        parts.append(bad.select(F.lit(name).alias("table_name"), F.explode("reasons").alias("reason")))
+        parts.append(bad.select(F.lit(name).alias("table_name"), F.explode("reasons").alias("reason"), "rows"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
-    return result.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    return result.groupBy("table_name", "reason").agg(F.sum("rows").cast("long").alias("rows"))
 
 
 def _quarantine_sql(table: str, key: list[str], required: list[str]) -> str:

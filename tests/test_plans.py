@@ -24,9 +24,19 @@ def test_key_filter_reaches_both_scans(no_aqe, sf001):
         "PushedFilters: [EqualTo(org_id,x), IsNotNull(org_id)") >= 2
 
 
-def test_documents_shuffle_each_input_once(no_aqe, sf001):
+def _exchange_children(plan: str) -> list[str]:
+    lines = plan.splitlines()
+    return [lines[i + 1].strip() for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+
+
+def test_documents_combine_rows_before_every_shuffle(no_aqe, sf001):
+    # Copies and per-order sums are combined map-side: every exchange of the document and size
+    # plans reads a partial aggregate, never raw scanned rows, so a hot order or a large group of
+    # copies sends one row per task.
     for df in [orders.order_documents_from(no_aqe, sf001), orders.order_sizes_from(no_aqe, sf001)]:
-        assert _plan(df).count("Exchange hashpartitioning") <= 2
+        children = _exchange_children(_plan(df))
+        assert children and all("HashAggregate" in c or "ObjectHashAggregate" in c for c in children), children
+        assert len(children) <= 4
 
 
 def test_order_plans_stay_in_the_jvm(no_aqe, sf001):
