@@ -754,18 +754,21 @@ def index_stats(spark: SparkSession, root: str) -> DataFrame:
     """
     header = read_table(spark, root, "order_header")
     docs = distinct_headers(header)
-    parts = []
-    ids = docs.agg(F.count(F.lit(1)).alias("entries"))
-    parts.append(ids.select(F.lit("_id_").alias("index_name"), F.col("entries").cast("long"),
-                            F.col("entries").cast("long").alias("distinct_keys"),
-                            (F.col("entries") * OBJECT_ID_BYTES).cast("long").alias("key_bytes")))
     schema = SCHEMAS["order_header"]
-    for name, cols in ORDER_INDEXES[1:4]:
-        parts.append(docs.agg(
-            F.count(F.lit(1)).cast("long").alias("entries"),
-            F.count_distinct(F.struct(*cols)).cast("long").alias("distinct_keys"),
-            F.coalesce(F.sum(_key_bytes(cols, schema)), F.lit(0)).cast("long").alias("key_bytes"),
-        ).select(F.lit(name).alias("index_name"), "entries", "distinct_keys", "key_bytes"))
+    scalar = ORDER_INDEXES[1:4]
+    # One aggregate over the documents serves _id_ and every scalar index; ``inline`` unpivots it.
+    agg = docs.agg(F.count(F.lit(1)).cast("long").alias("entries"), *[
+        F.count_distinct(F.struct(*cols)).cast("long").alias(f"d{i}") for i, (_, cols) in enumerate(scalar)], *[
+        F.coalesce(F.sum(_key_bytes(cols, schema)), F.lit(0)).cast("long").alias(f"b{i}")
+        for i, (_, cols) in enumerate(scalar)])
+    rows = F.array(
+        F.struct(F.lit("_id_").alias("index_name"), F.col("entries").alias("entries"),
+                 F.col("entries").alias("distinct_keys"),
+                 (F.col("entries") * OBJECT_ID_BYTES).cast("long").alias("key_bytes")),
+        *[F.struct(F.lit(name).alias("index_name"), F.col("entries").alias("entries"),
+                   F.col(f"d{i}").alias("distinct_keys"), F.col(f"b{i}").alias("key_bytes"))
+          for i, (name, _) in enumerate(scalar)])
+    parts = [agg.select(F.inline(rows))]
     lines = distinct_lines(read_table(spark, root, "order_line"))
     doc_keys = docs.select(*ORDER_KEY).distinct()
     skus = lines.select(*ORDER_KEY, "sku").distinct().join(doc_keys, ORDER_KEY, "left_semi")
