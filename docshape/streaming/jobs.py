@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from docshape.operators import events as ev
 from docshape.session import new_run_dir
 from docshape.sources.tables import stream_table
-from docshape.streaming.runner import latest_snapshots, latest_versions, run_to_files
+from docshape.streaming.runner import latest_snapshots, latest_versions, run_to_files, use_disk_backed_state
 
 # Python workers receive this module's functions by value, so executors need not have the
 # package installed.
@@ -99,6 +99,7 @@ def current_order_status_stream(spark: SparkSession, root: str, out: str | None
                       F.col("_b.changed_at").alias("since"), F.col("transitions").cast("long"),
                       late_rows(F.col("_trail")).alias("out_of_order"))
     changes = f"{out}/changes"
+    use_disk_backed_state(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").parquet(changes)

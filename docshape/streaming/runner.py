@@ -6,8 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, with changelogs in the checkpoint) in place
+    of Spark's default in-memory store, so per-key state larger than executor memory is safe.  A
+    session that names another store keeps it.  A query records its store in its checkpoint on
+    the first run."""
+    current = spark.conf.get(STATE_STORE_CONF, None)
+    if current is None or current.endswith(".HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def run_to_files(stream: DataFrame, path: str, checkpoint: str, once: bool = True):
     """Write a stream to a Parquet file sink; with ``once`` process what is available and stop."""
+    use_disk_backed_state(stream.sparkSession)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
