@@ -8,13 +8,18 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "docshape", **conf: str) -> SparkSession:
-    """A session with the settings every job here assumes (UTC, AQE, no UI)."""
+    """A session with the settings every job here assumes (UTC, AQE, no UI).
+
+    Skewed join partitions are split even where that adds a shuffle after the join, because the
+    per-key aggregates that follow several joins here would otherwise keep a hot key in one task.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.ui.enabled", "false")
     )
     for key, value in conf.items():
