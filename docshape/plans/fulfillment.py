@@ -16,8 +16,8 @@ from docshape.operators.modelling import (
     Collection, Embedded, apply_model, distinct_rows, embed_latest,
 )
 from docshape.plans.orders import (
-    LINE_FIELDS, MAX_DOCUMENT_BYTES, ORDER_KEY, collection_size_summary, distinct_headers, distinct_lines,
-    order_documents, order_sizes_from,
+    DOCUMENT_SIZES_SQL, LINE_FIELDS, MAX_DOCUMENT_BYTES, ORDER_KEY, collection_size_summary, distinct_headers,
+    distinct_lines, order_documents, order_sizes_from,
 )
 from docshape.session import new_run_dir
 from docshape.sources.sinks import files_bytes, write_collection
@@ -421,6 +421,58 @@ def shipment_collection_sizes(spark: SparkSession, root: str, n: int = 5) -> Dat
     return agg.select(F.inline(variants))
 
 
+def _size_terms(table: str, columns: list[str], prefix: str = "") -> str:
+    """SQL for the summed element bytes of ``columns`` of ``table`` in the published layout."""
+    types = {f.name: f.dataType for f in SCHEMAS[table].fields}
+    fixed = {T.LongType: 8, T.IntegerType: 4, T.TimestampType: 8, T.DecimalType: 16}
+    terms = []
+    for c in columns:
+        size = next((v for k, v in fixed.items() if isinstance(types[c], k)), None)
+        payload = (f"CASE WHEN {prefix}{c} IS NULL THEN 0 ELSE {size} END" if size is not None
+                   else f"CASE WHEN {prefix}{c} IS NULL THEN 0 ELSE 5 + strlen({prefix}{c}) END")
+        terms.append(f"(2 + {len(c)} + {payload})")
+    return " + ".join(terms)
+
+
+def _index_digits_sql(n: str) -> str:
+    return f"(least({n}, 10) + " + " + ".join(
+        f"greatest(least({n} - {10 ** (d - 1)}, {9 * 10 ** (d - 1)}), 0) * {d}" for d in range(2, 8)) + ")"
+
+
+def _shipment_sizes_sql(n: int = 5) -> str:
+    order = ("event_seq DESC, event_at DESC, event_type ASC NULLS FIRST, location_code ASC NULLS FIRST, "
+             "payload_json ASC NULLS FIRST")
+    base = f"5 + 17 + {_size_terms('shipment', ['org_id', 'shipment_id', 'order_id', 'shipment_status'], 's.')} + (2 + 11 + 8)"
+
+    def doc(k: str, b: str) -> str:
+        return f"{base} + (2 + 6 + 5 + 2 * {k} + {_index_digits_sql(k)} + {b})"
+
+    def summary(label: str, col: str) -> str:
+        return (f"SELECT '{label}' AS variant, CAST(count(*) AS BIGINT) AS documents, "
+                f"CAST(coalesce(sum({col}), 0) AS BIGINT) AS size, "
+                f"CAST(CASE WHEN count(*) = 0 THEN 0 ELSE floor(sum({col}) / count(*)) END AS BIGINT) AS avgObjSize, "
+                f"CAST(coalesce(max({col}), 0) AS BIGINT) AS max_bytes, "
+                f"CAST(count(*) FILTER (WHERE {col} > {MAX_DOCUMENT_BYTES}) AS BIGINT) AS over_limit FROM z")
+
+    return f"""
+WITH e AS (SELECT DISTINCT org_id, shipment_id, event_seq, event_type, event_at, location_code, payload_json
+           FROM shipment_event),
+r AS (SELECT org_id, shipment_id, row_number() OVER (PARTITION BY org_id, shipment_id ORDER BY {order}) AS rn,
+             5 + {_size_terms('shipment_event', EVENT_FIELDS)} AS b FROM e),
+a AS (SELECT org_id, shipment_id, count(*) AS k, sum(b) AS eb, count(*) FILTER (WHERE rn <= {n}) AS kn,
+             sum(b) FILTER (WHERE rn <= {n}) AS ebn FROM r GROUP BY org_id, shipment_id),
+j AS (SELECT s.*, coalesce(a.k, 0) AS k, coalesce(a.eb, 0) AS eb, coalesce(a.kn, 0) AS kn, coalesce(a.ebn, 0) AS ebn
+      FROM shipment s LEFT JOIN a ON s.org_id = a.org_id AND s.shipment_id = a.shipment_id),
+z AS (SELECT {doc('k', 'eb')} AS all_bytes, {doc('kn', 'ebn')} AS recent_bytes FROM j s)
+{summary('all_events', 'all_bytes')}
+UNION ALL
+{summary(f'newest_{n}', 'recent_bytes')}
+"""
+
+
+SHIPMENT_COLLECTION_SIZES_SQL = _shipment_sizes_sql()
+
+
 RECENT_SHIPMENT_EVENTS_SQL = """
 WITH e AS (SELECT DISTINCT org_id, shipment_id, event_seq, event_type, event_at, location_code, payload_json
            FROM shipment_event),
@@ -487,6 +539,17 @@ def collection_stats(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+COLLECTION_STATS_SQL = f"""
+WITH o AS ({DOCUMENT_SIZES_SQL}),
+sh AS ({SHIPMENT_COLLECTION_SIZES_SQL})
+SELECT 'orders' AS collection, CAST(count(*) AS BIGINT) AS count, CAST(coalesce(sum(bson_bytes), 0) AS BIGINT) AS size,
+       CAST(CASE WHEN count(*) = 0 THEN 0 ELSE floor(sum(bson_bytes) / count(*)) END AS BIGINT) AS avgObjSize
+FROM o
+UNION ALL
+SELECT 'shipments', documents, size, avgObjSize FROM sh WHERE variant = 'newest_5'
+"""
+
+
 def storage_size_estimate(spark: SparkSession, root: str, codec: str = "snappy",
                           out: str | None = None) -> DataFrame:
     """Estimated stored bytes of each collection: the collection written as block-compressed JSON

@@ -37,6 +37,8 @@ CASES = [
     (fulfillment.embed_product_categories, fulfillment.PRODUCT_CATEGORIES_SQL),
     (fulfillment.embed_recent_shipment_events, fulfillment.RECENT_SHIPMENT_EVENTS_SQL),
     (fulfillment.validate_shipment_payloads, fulfillment.SHIPMENT_PAYLOADS_SQL),
+    (fulfillment.shipment_collection_sizes, fulfillment.SHIPMENT_COLLECTION_SIZES_SQL),
+    (fulfillment.collection_stats, fulfillment.COLLECTION_STATS_SQL),
     (cases.extract_indexes, cases.EXTRACTED_INDEXES_SQL),
     (cases.audit_case_indexes, cases.REDUNDANT_DDL_INDEXES_SQL),
 ]
