@@ -274,8 +274,11 @@ def write_clustered_orders(spark: SparkSession, root: str, out: str | None = Non
     """Check the unique index (org_id, order_number) over distinct orders, then write the
     collection range-partitioned and sorted by it.  The write is refused while duplicates exist
     unless ``allow_duplicates``; the duplicates are returned either way."""
-    docs = order_documents_from(spark, root)
-    dups = checks.check_unique(docs.select("org_id", "order_id", "order_number"), ["org_id", "order_number"])
+    header = read_table(spark, root, "order_header")
+    docs = order_documents(header, read_table(spark, root, "order_line"))
+    # Documents are the distinct headers one to one, so the check reads the headers alone.
+    keys = distinct_headers(header).select("org_id", "order_id", "order_number")
+    dups = checks.check_unique(keys, ["org_id", "order_number"])
     dups = dups.select("org_id", "order_number", F.col("n").cast("long").alias("n"))
     out = out or new_run_dir(spark, "write_clustered_orders")
     has_dups = dups.limit(1).count() > 0
