@@ -554,20 +554,23 @@ def storage_size_estimate(spark: SparkSession, root: str, codec: str = "snappy",
                           out: str | None = None) -> DataFrame:
     """Estimated stored bytes of each collection: the collection written as block-compressed JSON
     Lines, whose file bytes stand in for the database's compressed storage size.  Reported beside
-    the exact encoded data size and the implied compression."""
+    the exact encoded data size (from the flat size plans, so the written files are not parsed
+    again) and the implied compression."""
     out = out or new_run_dir(spark, "storage_size_estimate")
+    ship, ship_event = read_table(spark, root, "shipment"), read_table(spark, root, "shipment_event")
     collections = {
-        "orders": order_documents(read_table(spark, root, "order_header"), read_table(spark, root, "order_line")),
-        "shipments": embed_recent_shipment_events(spark, root),
+        "orders": (order_documents(read_table(spark, root, "order_header"), read_table(spark, root, "order_line")),
+                   order_sizes_from(spark, root).select(F.col("bson_bytes").alias("b"))),
+        "shipments": (shipment_documents(ship, ship_event),
+                      shipment_sizes(ship, ship_event).select(F.col("recent_bytes").alias("b"))),
     }
     parts = []
-    for name, docs in collections.items():
+    for name, (docs, sizes) in collections.items():
         path = f"{out}/{name}"
         docs.write.mode("overwrite").option("compression", codec).option("ignoreNullFields", "false").json(path)
         stored = files_bytes(spark, path)
-        written = spark.read.schema(docs.schema).json(path)
-        data = written.agg(F.count(F.lit(1)).cast("long").alias("documents"),
-                           F.coalesce(F.sum(bson_document_size(docs.schema)), F.lit(0)).cast("long").alias("data_bytes"))
+        data = sizes.agg(F.count(F.lit(1)).cast("long").alias("documents"),
+                         F.coalesce(F.sum("b"), F.lit(0)).cast("long").alias("data_bytes"))
         parts.append(data.crossJoin(stored).select(  # one-row aggregates
             F.lit(name).alias("collection"), "documents", "data_bytes", F.col("bytes").alias("storage_bytes"),
             F.when(F.col("data_bytes") > 0, 1 - F.col("bytes") / F.col("data_bytes")).alias("compression"),
