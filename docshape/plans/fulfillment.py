@@ -20,7 +20,7 @@ from docshape.plans.orders import (
     distinct_lines, order_documents, order_sizes_from,
 )
 from docshape.session import new_run_dir
-from docshape.sources.sinks import files_bytes, write_collection
+from docshape.sources.sinks import files_bytes, run_together, write_collection
 from docshape.sources.tables import SCHEMAS, read_table
 
 SHIPMENT_KEY = ["org_id", "shipment_id"]
@@ -513,9 +513,10 @@ def build_fulfillment_model(spark: SparkSession, root: str, out: str | None = No
               ["order_header", "order_line", "order_status_history", "shipment", "shipment_event",
                "inventory_position"]}
     out = out or new_run_dir(spark, "build_fulfillment_model")
+    built = apply_model(tables, FULFILLMENT_MODEL)
+    run_together({name: (lambda d=docs, n=name: write_collection(d, f"{out}/{n}")) for name, docs in built.items()})
     parts = []
-    for name, docs in apply_model(tables, FULFILLMENT_MODEL).items():
-        write_collection(docs, f"{out}/{name}")
+    for name in built:
         written = spark.read.parquet(f"{out}/{name}")
         size = bson_document_size(written.schema)
         parts.append(written.agg(F.lit(name).alias("collection"), F.count(F.lit(1)).cast("long").alias("documents"),
@@ -564,11 +565,13 @@ def storage_size_estimate(spark: SparkSession, root: str, codec: str = "snappy",
         "shipments": (shipment_documents(ship, ship_event),
                       shipment_sizes(ship, ship_event).select(F.col("recent_bytes").alias("b"))),
     }
-    parts = []
-    for name, (docs, sizes) in collections.items():
-        path = f"{out}/{name}"
+    def write(docs: DataFrame, path: str) -> None:
         docs.write.mode("overwrite").option("compression", codec).option("ignoreNullFields", "false").json(path)
-        stored = files_bytes(spark, path)
+
+    run_together({name: (lambda d=docs, n=name: write(d, f"{out}/{n}")) for name, (docs, _) in collections.items()})
+    parts = []
+    for name, (_, sizes) in collections.items():
+        stored = files_bytes(spark, f"{out}/{name}")
         data = sizes.agg(F.count(F.lit(1)).cast("long").alias("documents"),
                          F.coalesce(F.sum("b"), F.lit(0)).cast("long").alias("data_bytes"))
         parts.append(data.crossJoin(stored).select(  # one-row aggregates

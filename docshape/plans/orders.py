@@ -20,7 +20,7 @@ from docshape.functions.text import normalize_code
 from docshape.operators import checks
 from docshape.operators.modelling import child_arrays, distinct_rows, flatten_children
 from docshape.session import new_run_dir
-from docshape.sources.sinks import write_clustered, write_collection, write_json_record
+from docshape.sources.sinks import run_together, write_clustered, write_collection, write_json_record
 from docshape.sources.tables import NULLABLE, PRIMARY_KEYS, SCHEMAS, read_table
 
 ORDER_KEY = ["org_id", "order_id"]
@@ -106,13 +106,13 @@ def migrate_orders(spark: SparkSession, root: str, out: str | None = None) -> di
     header = read_table(spark, root, "order_header")
     line = read_table(spark, root, "order_line")
     docs = order_documents(header, line)
-    write_collection(docs, f"{out}/orders")
     orphans = orphan_lines(header, line)
-    write_collection(orphans, f"{out}/orphan_lines")
+    dup_keys = checks.check_unique(distinct_headers(header), ORDER_KEY)
+    run_together({"orders": lambda: write_collection(docs, f"{out}/orders"),
+                  "orphan_lines": lambda: write_collection(orphans, f"{out}/orphan_lines"),
+                  "duplicate_keys": lambda: write_collection(dup_keys, f"{out}/duplicate_keys")})
     orphan_rows = spark.read.parquet(f"{out}/orphan_lines")
     write_json_record(orphan_rows.agg(F.count(F.lit(1)).alias("orphan_lines")), f"{out}/orphan_count")
-    dup_keys = checks.check_unique(distinct_headers(header), ORDER_KEY)
-    write_collection(dup_keys, f"{out}/duplicate_keys")
     return {"orders": f"{out}/orders", "orphan_lines": f"{out}/orphan_lines",
             "orphan_count": f"{out}/orphan_count", "duplicate_keys": f"{out}/duplicate_keys"}
 
@@ -220,15 +220,22 @@ def load_extracts(spark: SparkSession, root: str, out: str | None = None,
     """Typed load of each extract with its NOT NULL and key rules checked.  Each table is written
     once, partitioned by ``status`` (good / bad) with the reasons of bad rows, so one pass over the
     input serves both outputs and a rerun replaces both.  Every written row has ``rows``, the input
-    rows it stands for: 1 for good rows, the number of surplus copies for a row of duplicates."""
+    rows it stands for: 1 for good rows, the number of surplus copies for a row of duplicates.
+
+    The tables are independent, so their write jobs are submitted together and share the cluster;
+    each job still commits atomically on its own.
+    """
     out = out or new_run_dir(spark, "load_and_quarantine_extracts")
-    for name in tables or EXTRACTS:
+
+    def load(name: str) -> None:
         df = read_table(spark, root, name)
         required = [c for c in df.columns if c not in NULLABLE[name]]
         marked = checks.quarantine_reasons(df, PRIMARY_KEYS[name], required)
         marked = marked.withColumn(
             "status", F.when(F.size("reasons") == 0, F.lit("good")).otherwise(F.lit("bad")))
         write_collection(marked, f"{out}/{name}", partition_by=["status"])
+
+    run_together({name: (lambda n=name: load(n)) for name in tables or EXTRACTS})
     return out
 
 
