@@ -257,6 +257,9 @@ def ancestor_walk(links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     cats.createOrReplaceTempView(f"_cats_{tag}")
     edges.createOrReplaceTempView(f"_edges_{tag}")
     walk = spark.sql(_WALK_SQL.format(cats=f"_cats_{tag}", edges=f"_edges_{tag}"))
+    # The analysed plan holds the views' plans, so the session's temporary names can go.
+    spark.catalog.dropTempView(f"_cats_{tag}")
+    spark.catalog.dropTempView(f"_edges_{tag}")
     return walk, cats, edges
 
 
