@@ -120,8 +120,10 @@ class Expr:
         return self.build(fields or {})
 
 
-def _columns(fields: dict[str, object], seed: int, ids: list[Column]) -> dict[str, Column]:
-    out: dict[str, Column] = {}
+def _columns(fields: dict[str, object], seed: int, ids: list[Column],
+             given: dict[str, Column] | None = None) -> dict[str, Column]:
+    """Columns of ``fields`` in order; an ``Expr`` sees the fields before it and ``given`` ones."""
+    out: dict[str, Column] = dict(given or {})
     for name, rule in fields.items():
         if isinstance(rule, Expr):
             out[name] = rule.column(seed, name, ids, out)
@@ -129,7 +131,7 @@ def _columns(fields: dict[str, object], seed: int, ids: list[Column]) -> dict[st
             out[name] = rule
         else:
             out[name] = rule.column(seed, name, ids)
-    return out
+    return {k: v for k, v in out.items() if k not in (given or {})}
 
 
 def generate_rows(spark: SparkSession, n: int, fields: dict[str, object], seed: int,
@@ -154,7 +156,7 @@ def generate_children(df: DataFrame, mean: float, fields: dict[str, object], see
     k = child_count(mean, seed, f"{into}:count", F.col(id_col))
 
     def child(n: Column) -> Column:
-        cols = _columns(fields, seed, [F.col(id_col), n])
+        cols = _columns(fields, seed, [F.col(id_col), n], {number_field: n})
         return F.struct(n.alias(number_field), *[c.alias(name) for name, c in cols.items()])
 
     return df.withColumn(into, F.transform(F.sequence(F.lit(1), k), child))
@@ -180,3 +182,86 @@ def generate_allocations(df: DataFrame, total: float, count: Column, seed: int,
 
     split = F.aggregate(F.sequence(F.lit(1), count), init, step)
     return df.withColumn(into, split["lines"])
+
+
+# ---------------------------------------------------------------------------------------------
+# Sample collections of the two worked migration cases, for sizing runs before real data exists.
+
+# Claims case: collection names, lines per claim (nominal mean) and the claim status.
+CLAIMS_COLLECTIONS = ("client_document_history", "client_release_table")
+CLAIMS_MEAN_LINES = 5
+CLAIMS_STATUS = "A"
+# Payments case: collection names, allocation lines per instruction (nominal mean), the total every
+# instruction splits, and the value lists drawn from.
+PAYMENTS_COLLECTIONS = ("payment_instruction", "settlement_batch")
+PAYMENTS_MEAN_LINES = 3
+PAYMENTS_TOTAL = 10000.0
+CURRENCIES = ("USD", "EUR", "GBP")
+INSTRUCTION_STATUSES = ("AU", "ST", "PD", "RJ")
+SETTLEMENT_RAILS = ("ACH", "WIR", "SWF")
+SETTLEMENT_STATUSES = ("ST", "PE", "FA")
+
+
+def _two_digits(rule: IntRange, seed: int, name: str) -> Expr:
+    return Expr(lambda f: F.lpad(rule.column(seed, name, [F.col("i")]).cast("string"), 2, "0"))
+
+
+def claims_sample(spark: SparkSession, n: int, seed: int, as_of: datetime,
+                  partitions: int | None = None) -> dict[str, DataFrame]:
+    """``n`` claim-history documents with embedded detail lines and ``n`` release rows, keyed
+    ``K`` + 22 digits, as the claims case's sizing run loads them."""
+    history = generate_rows(spark, n, {
+        "cKey": Padded("K", 22),
+        "cSuper_Key": Const(None, "string"),
+        "cClaim_Number": Padded("CLM-", 6),
+        "cStatus": Const(CLAIMS_STATUS),
+        "cCreated_Date": DaysAgo(365, as_of),
+    }, seed, partitions)
+    history = generate_children(history, CLAIMS_MEAN_LINES, {
+        "cClaim_Number": Expr(lambda f: F.col("cClaim_Number")),
+        "cAmount": Expr(lambda f: DecimalRange(10, 5000, 12, 2).column(
+            seed, "cAmount", [F.col("i"), f["cLine_Number"]]).cast("double")),
+    }, seed, "detailLines", number_field="cLine_Number")
+    releases = generate_rows(spark, n, {
+        "cKey": Padded("K", 22),
+        "cKey_Type": _two_digits(IntRange(1, 99), seed, "cKey_Type"),
+        "cCopy_Number": IntRange(1, 5),
+        "cRelease_Date": DaysAgo(180, as_of),
+    }, seed, partitions)
+    return {CLAIMS_COLLECTIONS[0]: history.drop("i"), CLAIMS_COLLECTIONS[1]: releases.drop("i")}
+
+
+def payments_sample(spark: SparkSession, n: int, seed: int, as_of: datetime,
+                    partitions: int | None = None) -> dict[str, DataFrame]:
+    """``n`` payment instructions whose allocation lines split ``PAYMENTS_TOTAL`` exactly, and ``n``
+    settlement batches, as the payments case's sizing run loads them."""
+    docs = generate_rows(spark, n, {
+        "instructionId": Padded("PI-", 22),
+        "accountId": Padded("ACC-", 10),
+        "paymentReference": Padded("PAY-REF-2026-", 6),
+        "currencyCode": Choice(CURRENCIES),
+        "instructionStatus": Choice(INSTRUCTION_STATUSES),
+        "valueDate": DaysAgo(365, as_of, midnight=True),
+        "createdAt": DaysAgo(365, as_of),
+    }, seed, partitions)
+    docs = docs.withColumn("_k", child_count(PAYMENTS_MEAN_LINES, seed, "allocationLines:count", F.col("i")))
+    docs = generate_allocations(docs, PAYMENTS_TOTAL, F.col("_k"), seed, "_alloc")
+    lines = F.transform("_alloc", lambda a: F.struct(
+        a["line_number"].alias("lineNumber"),
+        F.concat(F.lit("BNF-"), F.lpad((F.col("i") * 100 + a["line_number"]).cast("string"), 20, "0"))
+        .alias("beneficiaryAccount"),
+        a["amount"].cast("double").alias("allocationAmount"),
+        F.concat(F.lit("CC-OPS-"), F.lpad(a["line_number"].cast("string"), 2, "0")).alias("costCenter")))
+    total = F.aggregate("_alloc", F.lit(0).cast(T.DecimalType(18, 4)),
+                        lambda acc, a: (acc + a["amount"]).cast(T.DecimalType(18, 4))).cast("double")
+    instructions = docs.select("instructionId", "accountId", "paymentReference", "currencyCode",
+                               total.alias("totalAmount"), "instructionStatus", "valueDate", "createdAt",
+                               lines.alias("allocationLines"))
+    batches = generate_rows(spark, n, {
+        "instructionId": Padded("PI-", 22),
+        "settlementRail": Choice(SETTLEMENT_RAILS),
+        "batchSequence": IntRange(1, 5),
+        "settlementStatus": Choice(SETTLEMENT_STATUSES),
+        "settledAt": DaysAgo(180, as_of),
+    }, seed, partitions)
+    return {PAYMENTS_COLLECTIONS[0]: instructions, PAYMENTS_COLLECTIONS[1]: batches.drop("i")}
