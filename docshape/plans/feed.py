@@ -100,10 +100,11 @@ def scale_collections(spark: SparkSession, root: str) -> DataFrame:
                          "dataSizeProduction", "indexSizeProduction", "warning")
 
 
-def sizing_report_from_stats(spark: SparkSession, root: str) -> DataFrame:
+def sizing_report_from_stats(spark: SparkSession, root: str, events: DataFrame | None = None) -> DataFrame:
     """Flat per-case report from the feed: the settled poll, its totals, the production count and
-    the projected data, storage, index, disk and RAM, with readable sizes."""
-    events = events_of(spark, root)
+    the projected data, storage, index, disk and RAM, with readable sizes.  ``events`` are the
+    typed events when the caller has them already."""
+    events = events if events is not None else events_of(spark, root)
     stats = settled_database_stats(events).withColumnRenamed("case", "case_name")
     counts = production_document_count(spark, root)
     scaled = sizing.scale_database(stats.join(counts, "case_name", "left"))
@@ -118,9 +119,12 @@ def sizing_report_from_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def sizing_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One nested report per case: database statistics and projection, the per-collection
-    projections (sorted by name) and readable sizes; written as JSON Lines and returned."""
-    events = events_of(spark, root)
-    flat = sizing_report_from_stats(spark, root)
+    projections (sorted by name) and readable sizes; written as JSON Lines and returned.
+
+    The feed is parsed once and checkpointed to the shared folder, and both halves of the report
+    read that, instead of each parsing every line again."""
+    events = events_of(spark, root).checkpoint()
+    flat = sizing_report_from_stats(spark, root, events)
     colls = sizing.scale_collections(
         _settled_collections(events).join(declared_collection_counts(spark, root), ["case_name", "collection"], "left"))
     per_case = colls.groupBy("case_name").agg(F.sort_array(F.collect_list(F.struct(
