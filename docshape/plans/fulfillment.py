@@ -534,8 +534,9 @@ def collection_stats(spark: SparkSession, root: str) -> DataFrame:
     """Count, total encoded size and truncated average size of the orders and shipments
     collections."""
     orders = order_sizes_from(spark, root)
-    ships = embed_recent_shipment_events(spark, root)
-    ship_sizes = ships.select(bson_document_size(ships.schema).alias("bson_bytes"))
+    # Shipment documents with their newest five events, sized from the flat events (no arrays).
+    ship_sizes = shipment_sizes(read_table(spark, root, "shipment"), read_table(spark, root, "shipment_event")).select(
+        F.col("recent_bytes").alias("bson_bytes"))
     parts = []
     for name, sizes in [("orders", orders), ("shipments", ship_sizes)]:
         s = collection_size_summary(sizes, 1)
