@@ -16,7 +16,7 @@ from docshape.operators.modelling import (
     Collection, Embedded, apply_model, distinct_rows, embed_latest,
 )
 from docshape.plans.orders import (
-    DOCUMENT_SIZES_SQL, LINE_FIELDS, MAX_DOCUMENT_BYTES, ORDER_KEY, collection_size_summary, distinct_headers,
+    DOCUMENT_SIZES_SQL, LINE_FIELDS, MAX_DOCUMENT_BYTES, ORDER_KEY, collection_size_summary, distinct_orders,
     distinct_lines, order_documents, order_sizes_from,
 )
 from docshape.session import new_run_dir
@@ -126,9 +126,8 @@ def resolve_contract_price(spark: SparkSession, root: str) -> DataFrame:
     price).  An as-of join: equi-join on tenant, contract and SKU with the date and tier as range
     conditions, then ``max_by`` per line.  The aggregate groups on the join keys plus the line, so
     it reuses the join's partitioning; lines without a contract skip the join entirely."""
-    # Only the columns the lookup needs are read; distinct on them keeps one row per order.
-    header = read_table(spark, root, "order_header").select(
-        *ORDER_KEY, "contract_id", F.to_date("placed_at").alias("_day")).distinct()
+    header = distinct_orders(read_table(spark, root, "order_header"), "contract_id", "placed_at").select(
+        *ORDER_KEY, "contract_id", F.to_date("placed_at").alias("_day"))
     lines = distinct_lines(read_table(spark, root, "order_line")).join(header, ORDER_KEY, "inner")
     prices = read_table(spark, root, "contract_price").select(
         "org_id", "contract_id", "sku", "valid_from", "valid_to",
@@ -206,7 +205,7 @@ def match_promotions(spark: SparkSession, root: str) -> DataFrame:
     """Promotions covering each distinct line's SKU (trimmed, upper-cased on both sides) at the time
     its order was placed, ``starts_at <= placed_at < ends_at``: an interval join on tenant and
     SKU."""
-    header = read_table(spark, root, "order_header").select(*ORDER_KEY, "placed_at").distinct()
+    header = distinct_orders(read_table(spark, root, "order_header"), "placed_at")
     lines = distinct_lines(read_table(spark, root, "order_line")).join(header, ORDER_KEY, "inner")
     lines = lines.withColumn("_sku", normalize_code(F.col("sku")))
     promos = read_table(spark, root, "promotion_sku").select(

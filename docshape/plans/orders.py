@@ -44,6 +44,13 @@ def distinct_headers(header: DataFrame) -> DataFrame:
     return distinct_rows(header.select(*HEADER_COLUMNS))
 
 
+def distinct_orders(header: DataFrame, *cols: str) -> DataFrame:
+    """One row per order with only ``cols`` besides its key, for jobs that need a few header
+    columns: header rows sharing an order key are re-delivered copies, so the distinct narrow rows
+    are the distinct orders, and the scan reads only these columns."""
+    return header.select(*ORDER_KEY, *[c for c in cols if c not in ORDER_KEY]).distinct()
+
+
 def distinct_lines(line: DataFrame) -> DataFrame:
     return distinct_rows(line.select(*LINE_COLUMNS))
 
@@ -284,7 +291,7 @@ def write_clustered_orders(spark: SparkSession, root: str, out: str | None = Non
     header = read_table(spark, root, "order_header")
     docs = order_documents(header, read_table(spark, root, "order_line"))
     # Documents are the distinct headers one to one, so the check reads the headers alone.
-    keys = distinct_headers(header).select("org_id", "order_id", "order_number")
+    keys = distinct_orders(header, "order_number")
     dups = checks.check_unique(keys, ["org_id", "order_number"])
     dups = dups.select("org_id", "order_number", F.col("n").cast("long").alias("n"))
     out = out or new_run_dir(spark, "write_clustered_orders")
@@ -373,7 +380,7 @@ FROM (SELECT DISTINCT * FROM order_line)
 def find_orders_by_number(header: DataFrame, keys: DataFrame) -> DataFrame:
     """Orders matching (org_id, order_number) keys, or org_id alone where order_number is null.
     Order numbers compare without surrounding blanks, case kept."""
-    h = distinct_headers(header)
+    h = distinct_orders(header, "order_number", "customer_id", "order_status", "placed_at")
     exact = (keys.filter(F.col("order_number").isNotNull())
              .select("org_id", F.trim("order_number").alias("_num")).distinct())
     prefix = keys.filter(F.col("order_number").isNull()).select("org_id").distinct()
@@ -421,7 +428,8 @@ GROUP BY r.order_status
 def customer_order_page(spark: SparkSession, root: str, page: int = 1, size: int = 25) -> DataFrame:
     """Page ``page`` of each customer's orders, newest first, ties by order_id.  The rank filter
     is a per-customer top-k that Spark cuts before the sort of each customer's orders."""
-    h = distinct_headers(read_table(spark, root, "order_header"))
+    h = distinct_orders(read_table(spark, root, "order_header"), "customer_id", "placed_at", "order_number",
+                        "order_status")
     w = Window.partitionBy("org_id", "customer_id").orderBy(F.col("placed_at").desc(), F.col("order_id").asc())
     ranked = h.withColumn("rank", F.row_number().over(w))
     lo, hi = (page - 1) * size + 1, page * size
@@ -448,7 +456,7 @@ def check_order_totals(spark: SparkSession, root: str) -> DataFrame:
     header = read_table(spark, root, "order_header")
     lines = distinct_lines(read_table(spark, root, "order_line"))
     sums = lines.groupBy(*ORDER_KEY).agg(F.sum(F.col("qty_ordered") * F.col("unit_price")).alias("_sum"))
-    docs = distinct_headers(header).join(sums, ORDER_KEY, "left")
+    docs = distinct_orders(header, "order_total").join(sums, ORDER_KEY, "left")
     line_sum = F.round(F.coalesce(F.col("_sum"), F.lit(0)), 2).cast(T.DecimalType(20, 2))
     out = docs.select("org_id", "order_id", "order_total", line_sum.alias("line_sum"))
     return out.filter(F.col("order_total") != F.col("line_sum")).withColumn(
@@ -763,7 +771,7 @@ def index_stats(spark: SparkSession, root: str) -> DataFrame:
     document array is built.
     """
     header = read_table(spark, root, "order_header")
-    docs = distinct_headers(header)
+    docs = distinct_orders(header, "order_number", "customer_id", "order_status", "placed_at")
     schema = SCHEMAS["order_header"]
     scalar = ORDER_INDEXES[1:4]
     # One aggregate over the documents serves _id_ and every scalar index; ``inline`` unpivots it.

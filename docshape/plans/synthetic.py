@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from docshape.operators.synthetic import (
     Choice, Const, DaysAgo, DecimalRange, Expr, IntRange, Padded, generate_children, generate_rows,
 )
-from docshape.plans.orders import ORDER_KEY, distinct_headers, distinct_lines
+from docshape.plans.orders import ORDER_KEY, distinct_lines, distinct_orders
 from docshape.sources.tables import read_table
 
 # Most distinct values a column may have to be drawn from as a list of choices.
@@ -37,7 +37,8 @@ def observed_values(df: DataFrame, column: str, limit: int = MAX_CHOICES) -> tup
 
 def profile_extracts(spark: SparkSession, root: str) -> dict:
     """Counts, ranges and value domains of the order extracts, each from one aggregate job."""
-    header = distinct_headers(read_table(spark, root, "order_header"))
+    header = distinct_orders(read_table(spark, root, "order_header"), "customer_id", "placed_at", "order_status",
+                             "currency_code")
     line = distinct_lines(read_table(spark, root, "order_line"))
     h = header.agg(F.count(F.lit(1)).alias("orders"), F.countDistinct("org_id").alias("orgs"),
                    F.approx_count_distinct("customer_id").alias("customers"),
