@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -47,14 +48,33 @@ def event_stream(spark: SparkSession, root: str, max_files: int | None = None) -
 def ingest_progress_events(spark: SparkSession, root: str, out: str | None = None,
                            max_files: int | None = None) -> DataFrame:
     """Stream the raw feed into typed events and a quarantine of bad lines with their raw text.
-    Two file-sink queries share the source; each has its own checkpoint, so a restart resumes
-    both without loss or repeats.  Returns the typed events written so far."""
+
+    One query parses each micro-batch once and writes both outputs from it.  Every batch writes
+    its own folders (``batch=<id>``) in overwrite mode, so a batch replayed after a failure
+    replaces its earlier output, and the checkpoint makes a restart resume after the last
+    committed batch: nothing is lost or repeated.  Returns the typed events written so far."""
     out = out or new_run_dir(spark, "ingest_progress_events")
-    raw = ev.with_row_ref(stream_table(spark, root, "progress_events", max_files))
-    parsed = ev.parse_events(raw)
-    run_to_files(ev.typed_events(parsed), f"{out}/events", f"{out}/_checkpoints/events")
-    run_to_files(ev.bad_lines(parsed), f"{out}/quarantine", f"{out}/_checkpoints/quarantine")
-    return spark.read.schema(EVENT_SCHEMA).parquet(f"{out}/events")
+    parsed = ev.parse_events(ev.with_row_ref(stream_table(spark, root, "progress_events", max_files)))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            ev.typed_events(batch).write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
+            ev.bad_lines(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    query = (parsed.writeStream.foreachBatch(write_batch)
+             .option("checkpointLocation", f"{out}/_checkpoints/ingest").trigger(availableNow=True).start())
+    query.awaitTermination()
+    columns = [c.strip().split(" ")[0] for c in EVENT_SCHEMA.split(",")]
+    try:
+        return spark.read.schema(EVENT_SCHEMA).parquet(f"{out}/events").select(*columns)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No batch has run yet: the source held no files.
+        return spark.createDataFrame([], EVENT_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------------------
