@@ -103,31 +103,33 @@ def current_order_status_stream(spark: SparkSession, root: str, out: str | None
                                 max_files: int | None = None) -> DataFrame:
     """Current status per order kept up to date while the trail arrives, late rows included.
 
-    A JVM streaming aggregate: exact repeats are dropped by streaming de-duplication, and per
-    order the state holds the best row (``max_by``), the number of distinct rows and the (seq,
-    changed_at) pairs from which late rows are counted.  Each micro-batch appends the orders it
-    changed, tagged with the batch id, so replaying a batch after a failure rewrites the same
-    rows; the result is the newest version per order.
+    A JVM streaming aggregate whose state per order is the set of its distinct trail rows, so
+    exact repeats count once without a separate de-duplication state; the best row, the number
+    of distinct rows and the late rows are derived from the set.  Each micro-batch writes the
+    orders it changed to its own folder (``batch=<id>``) in overwrite mode, so a replayed batch
+    replaces its output; the result is the newest version per order.
     """
     out = out or new_run_dir(spark, "current_order_status_stream")
-    trail = stream_table(spark, root, "order_status_history", max_files).dropDuplicates()
-    agg = trail.groupBy(*ORDER_KEY).agg(
-        F.max_by(F.struct("to_status", "changed_at"), F.struct("seq", "changed_at", "to_status")).alias("_b"),
-        F.count(F.lit(1)).alias("transitions"),
-        F.collect_list(F.struct("seq", "changed_at")).alias("_trail"))
-    rows = agg.select(*ORDER_KEY, F.upper(F.trim(F.col("_b.to_status"))).alias("current_status"),
-                      F.col("_b.changed_at").alias("since"), F.col("transitions").cast("long"),
-                      late_rows(F.col("_trail")).alias("out_of_order"))
+    trail = stream_table(spark, root, "order_status_history", max_files)
+    agg = trail.groupBy(*ORDER_KEY).agg(F.collect_set(F.struct(
+        "seq", "changed_at", "to_status", "from_status", "changed_by", "reason_code")).alias("_rows"))
+    best = F.array_max(F.transform("_rows", lambda r: F.struct(
+        r["seq"].alias("seq"), r["changed_at"].alias("changed_at"), r["to_status"].alias("to_status"))))
+    pairs = F.transform("_rows", lambda r: F.struct(r["seq"].alias("seq"), r["changed_at"].alias("changed_at")))
+    rows = agg.select(*ORDER_KEY, F.upper(F.trim(best["to_status"])).alias("current_status"),
+                      best["changed_at"].alias("since"), F.size("_rows").cast("long").alias("transitions"),
+                      late_rows(pairs).alias("out_of_order"))
     changes = f"{out}/changes"
     use_disk_backed_state(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").parquet(changes)
+        batch.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{changes}/batch={batch_id}")
 
     query = (rows.writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{out}/_checkpoints/changes").trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_versions(spark, changes, ORDER_KEY).dropDuplicates(ORDER_KEY)
+    return latest_versions(spark, changes, ORDER_KEY).drop("batch")
 
 
 # ---------------------------------------------------------------------------------------------
