@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 import datetime
 import json
 
-from pyspark.sql import functions as F
 
 from docshape.operators import events as ev
 
