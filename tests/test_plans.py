@@ -4,7 +4,9 @@ order plans, no nested-loop or cartesian joins."""
 import pytest
 from pyspark.sql import functions as F
 
+from docshape.operators import checks
 from docshape.plans import cases, fulfillment, orders
+from docshape.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -56,3 +58,10 @@ def test_no_pairwise_joins(no_aqe, sf001):
                fulfillment.match_promotions(no_aqe, sf001), fulfillment.resolve_contract_price(no_aqe, sf001)]:
         p = _plan(df)
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_quarantine_combines_copies_before_every_shuffle(no_aqe, sf001):
+    line = read_table(no_aqe, sf001, "order_line")
+    marked = checks.quarantine_reasons(line, ["org_id", "order_id", "line_number"], ["org_id", "order_id"])
+    children = _exchange_children(_plan(marked))
+    assert children and all("HashAggregate" in c for c in children), children
