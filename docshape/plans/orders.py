@@ -628,7 +628,7 @@ def embedded_cardinality(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def child_count_profile(spark: SparkSession, root: str, large: int = 1000, accuracy: int = 10000) -> DataFrame:
+def child_count_profile(spark: SparkSession, root: str, large: int = 1000, accuracy: int = 1000) -> DataFrame:
     """How many children each parent holds, per embedding pair: parents, children, approximate
     median and 99th percentile, the maximum and the parents holding more than ``large`` children,
     which are the arrays to cap (embed only the newest) or keep as a separate collection.
@@ -832,10 +832,11 @@ SELECT 'org_id_1_lines.sku_1', count(*), count(DISTINCT (org_id, sku)), sum({_sb
 """
 
 
-def document_size_profile(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+def document_size_profile(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
     """Per tenant: exact document count and maximum, approximate median and 99th percentile.
     ``percentile_approx`` is a mergeable sketch, so a tenant holding a large share of the orders is
-    aggregated map-side like any other; its rank error is at most 1/accuracy of the tenant's count."""
+    aggregated map-side like any other; its rank error is at most 1/accuracy of the tenant's count
+    (0.1% by default, ten times inside a 1% bound, with sketches a tenth the size of 0.01%)."""
     sizes = order_sizes_from(spark, root)
     q = F.percentile_approx("bson_bytes", [0.5, 0.99], accuracy)
     return sizes.groupBy("org_id").agg(
