@@ -53,6 +53,23 @@ def events_per_type_window(spark: SparkSession, root: str) -> DataFrame:
     return ev.events_per_type_window(events_of(spark, root))
 
 
+# Hourly counts stated in SQL over the raw feed: lines that are JSON objects with a non-empty
+# string type are events, ts is the line's epoch seconds (else the arrival time).
+HOURLY_EVENT_COUNTS_SQL = """
+WITH l AS (SELECT received_at, line FROM progress_events WHERE json_valid(line)),
+o AS (SELECT received_at, line FROM l WHERE json_type(line) = 'OBJECT' AND json_type(line, '$.type') = 'VARCHAR'
+        AND json_extract_string(line, '$.type') <> ''),
+e AS (SELECT json_extract_string(line, '$.type') AS type, received_at,
+             CASE WHEN json_type(line, '$.ts') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                  THEN make_timestamp(CAST(round(CAST(json_extract(line, '$.ts') AS DECIMAL(38, 9)) * 1000000) AS BIGINT))
+                  ELSE received_at END AS ts
+      FROM o)
+SELECT date_trunc('hour', ts) AS window_start, type, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE received_at > ts + INTERVAL 60 SECOND) AS BIGINT) AS late
+FROM e GROUP BY ALL
+"""
+
+
 def sizing_stage_progress(spark: SparkSession, root: str) -> DataFrame:
     return ev.stage_progress(events_of(spark, root))
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from docshape.plans import cases, fulfillment, orders
+from docshape.plans import cases, feed, fulfillment, orders
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -41,6 +41,7 @@ CASES = [
     (fulfillment.collection_stats, fulfillment.COLLECTION_STATS_SQL),
     (cases.extract_indexes, cases.EXTRACTED_INDEXES_SQL),
     (cases.audit_case_indexes, cases.REDUNDANT_DDL_INDEXES_SQL),
+    (feed.events_per_type_window, feed.HOURLY_EVENT_COUNTS_SQL),
 ]
 
 
