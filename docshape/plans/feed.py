@@ -70,6 +70,38 @@ FROM e GROUP BY ALL
 """
 
 
+# Database totals per db_stats line stated in SQL over the raw feed: each raw line is one event
+# (re-delivered lines count again), user collections are those whose name after the first dot
+# does not start with "system.", and missing numbers count 0.
+DATABASE_STATS_SQL = """
+WITH l AS (SELECT row_number() OVER () AS rid, line FROM progress_events WHERE json_valid(line)),
+o AS (SELECT rid, line FROM l WHERE json_type(line) = 'OBJECT' AND json_type(line, '$.type') = 'VARCHAR'
+        AND json_extract_string(line, '$.type') = 'db_stats' AND json_type(line, '$.id') IS NOT NULL
+        AND json_type(line, '$.id') <> 'NULL'),
+e AS (SELECT rid, json_extract_string(line, '$.id') AS event_id,
+             CASE json_type(line, '$.case') WHEN 'VARCHAR' THEN json_extract_string(line, '$.case')
+                  WHEN 'NULL' THEN NULL ELSE json_extract(line, '$.case')::VARCHAR END AS "case",
+             TRY_CAST(json_extract(line, '$.poll') AS INTEGER) AS poll,
+             CASE WHEN json_type(line, '$.collections') = 'ARRAY' THEN json_extract(line, '$.collections[*]') END AS colls
+      FROM o),
+c AS (SELECT rid, unnest(colls) AS c FROM e WHERE colls IS NOT NULL),
+u AS (SELECT rid,
+             coalesce(TRY_CAST(json_extract(c, '$.count') AS BIGINT), 0) AS n,
+             coalesce(TRY_CAST(json_extract(c, '$.size') AS BIGINT), 0) AS s,
+             coalesce(TRY_CAST(json_extract(c, '$.storageSize') AS BIGINT), 0) AS st,
+             coalesce(TRY_CAST(json_extract(c, '$.totalIndexSize') AS BIGINT), 0) AS ix
+      FROM c
+      WHERE NOT (CASE WHEN strpos(coalesce(json_extract_string(c, '$.ns'), ''), '.') > 0
+                      THEN substr(json_extract_string(c, '$.ns'), strpos(json_extract_string(c, '$.ns'), '.') + 1)
+                      ELSE coalesce(json_extract_string(c, '$.ns'), '') END) LIKE 'system.%'),
+t AS (SELECT rid, sum(n) AS n, sum(s) AS s, sum(st) AS st, sum(ix) AS ix FROM u GROUP BY rid)
+SELECT e.event_id, e."case", e.poll, CAST(coalesce(t.n, 0) AS BIGINT) AS objects, CAST(coalesce(t.s, 0) AS BIGINT) AS dataSize,
+       CAST(coalesce(t.st, 0) AS BIGINT) AS storageSize, CAST(coalesce(t.ix, 0) AS BIGINT) AS indexSize,
+       CASE WHEN coalesce(t.n, 0) = 0 THEN NULL ELSE coalesce(t.s, 0) / t.n END AS avgObjSize
+FROM e LEFT JOIN t ON e.rid = t.rid
+"""
+
+
 def sizing_stage_progress(spark: SparkSession, root: str) -> DataFrame:
     return ev.stage_progress(events_of(spark, root))
 

@@ -42,6 +42,7 @@ CASES = [
     (cases.extract_indexes, cases.EXTRACTED_INDEXES_SQL),
     (cases.audit_case_indexes, cases.REDUNDANT_DDL_INDEXES_SQL),
     (feed.events_per_type_window, feed.HOURLY_EVENT_COUNTS_SQL),
+    (feed.database_stats, feed.DATABASE_STATS_SQL),
 ]
 
 
