@@ -102,6 +102,27 @@ FROM e LEFT JOIN t ON e.rid = t.rid
 """
 
 
+# Approval notifications stated in SQL over the raw feed.  An event without an id sorts after one
+# with an id at the same arrival time, as the generated ids ("gen:...") do against the feed's ids.
+APPROVAL_CHANGES_SQL = """
+WITH l AS (SELECT received_at, line FROM progress_events WHERE json_valid(line)),
+e AS (SELECT received_at, json_extract_string(line, '$.id') AS id,
+             CASE json_type(line, '$.case') WHEN 'VARCHAR' THEN json_extract_string(line, '$.case')
+                  WHEN 'NULL' THEN NULL ELSE json_extract(line, '$.case')::VARCHAR END AS "case",
+             CASE json_type(line, '$.status') WHEN 'VARCHAR' THEN json_extract_string(line, '$.status')
+                  WHEN 'NULL' THEN NULL ELSE json_extract(line, '$.status')::VARCHAR END AS status
+      FROM l WHERE json_type(line) = 'OBJECT' AND json_type(line, '$.type') = 'VARCHAR'
+        AND json_extract_string(line, '$.type') = 'approval_changed'),
+w AS (SELECT *, lag(status) OVER (PARTITION BY "case" ORDER BY received_at, id NULLS LAST) AS prev,
+             row_number() OVER (PARTITION BY "case" ORDER BY received_at, id NULLS LAST) AS rn
+      FROM e WHERE "case" IS NOT NULL),
+k AS (SELECT * FROM w WHERE rn = 1 OR prev IS DISTINCT FROM status)
+SELECT "case", CAST(row_number() OVER (PARTITION BY "case" ORDER BY received_at, id NULLS LAST) AS INTEGER) AS ordinal,
+       status, received_at
+FROM k
+"""
+
+
 def sizing_stage_progress(spark: SparkSession, root: str) -> DataFrame:
     return ev.stage_progress(events_of(spark, root))
 

@@ -43,6 +43,7 @@ CASES = [
     (cases.audit_case_indexes, cases.REDUNDANT_DDL_INDEXES_SQL),
     (feed.events_per_type_window, feed.HOURLY_EVENT_COUNTS_SQL),
     (feed.database_stats, feed.DATABASE_STATS_SQL),
+    (feed.approval_changes, feed.APPROVAL_CHANGES_SQL),
 ]
 
 
