@@ -201,3 +201,25 @@ def retarget_indexes(spark: SparkSession, root: str) -> DataFrame:
     return j.select("case_name", "index_name", F.col("_t").alias("table_name"),
                     F.coalesce(F.col("target"), F.lower("_t")).alias("collection"), fields.alias("fields"),
                     action.alias("action"))
+
+
+# Production document counts stated in SQL over the case files: an integer
+# databaseProductionDocumentCount wins, else the integer productionDocumentCount of each collection
+# is summed (anything else counts 0).
+PRODUCTION_DOCUMENT_COUNT_SQL = """
+WITH f AS (SELECT row_number() OVER () AS rid, case_name, content FROM case_files WHERE kind = 'sizing_inputs' AND json_valid(content)
+             AND json_type(content) = 'OBJECT'),
+x AS (SELECT rid, case_name, content,
+             CASE WHEN json_type(content, '$.databaseProductionDocumentCount') IN ('BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract(content, '$.databaseProductionDocumentCount') AS BIGINT) END AS explicit
+      FROM f),
+c AS (SELECT rid, unnest(json_keys(content, '$.collections')) AS k, content FROM x
+      WHERE explicit IS NULL AND json_type(content, '$.collections') = 'OBJECT'),
+s AS (SELECT rid, sum(CASE WHEN json_type(json_extract(content, '$.collections'), '$."' || k || '".productionDocumentCount') IN ('BIGINT', 'UBIGINT')
+                                 THEN CAST(json_extract(json_extract(content, '$.collections'), '$."' || k || '".productionDocumentCount') AS BIGINT)
+                                 ELSE 0 END) AS summed
+      FROM c GROUP BY rid)
+SELECT x.case_name, CAST(coalesce(x.explicit, s.summed, 0) AS BIGINT) AS production_count,
+       CASE WHEN x.explicit IS NOT NULL THEN 'explicit' ELSE 'summed' END AS source
+FROM x LEFT JOIN s ON x.rid = s.rid
+"""

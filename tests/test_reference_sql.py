@@ -44,6 +44,7 @@ CASES = [
     (feed.events_per_type_window, feed.HOURLY_EVENT_COUNTS_SQL),
     (feed.database_stats, feed.DATABASE_STATS_SQL),
     (feed.approval_changes, feed.APPROVAL_CHANGES_SQL),
+    (cases.production_document_count, cases.PRODUCTION_DOCUMENT_COUNT_SQL),
 ]
 
 
