@@ -223,3 +223,23 @@ SELECT x.case_name, CAST(coalesce(x.explicit, s.summed, 0) AS BIGINT) AS product
        CASE WHEN x.explicit IS NOT NULL THEN 'explicit' ELSE 'summed' END AS source
 FROM x LEFT JOIN s ON x.rid = s.rid
 """
+
+# The intake catalog stated in SQL over the case files: one row per productionRowCounts entry of
+# each intake object, integer counts kept, the database named from the use case.
+CASE_CATALOG_SQL = """
+WITH f AS (SELECT case_name, content FROM case_files WHERE kind = 'intake' AND json_valid(content)
+             AND json_type(content) = 'OBJECT' AND json_type(content, '$.productionRowCounts') = 'OBJECT'),
+x AS (SELECT case_name, content,
+             CASE WHEN json_type(content, '$.useCaseName') = 'VARCHAR' THEN json_extract_string(content, '$.useCaseName') END AS use_case_name,
+             CASE WHEN json_type(content, '$.queryLatencySlaMs') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                  THEN CAST(json_extract(content, '$.queryLatencySlaMs') AS DOUBLE) END AS latency_ms,
+             unnest(json_keys(content, '$.productionRowCounts')) AS table_name
+      FROM f),
+y AS (SELECT *, json_extract(json_extract(content, '$.productionRowCounts'), '$."' || table_name || '"') AS v FROM x)
+SELECT case_name, use_case_name,
+       CASE WHEN use_case_name IS NOT NULL
+            THEN 'sizing_' || trim(regexp_replace(lower(use_case_name), '[^a-z0-9]+', '_', 'g'), '_') END AS database,
+       latency_ms, table_name,
+       CASE WHEN json_type(v) IN ('BIGINT', 'UBIGINT') THEN CAST(v AS BIGINT) END AS row_count
+FROM y
+"""

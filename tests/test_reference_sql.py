@@ -45,6 +45,7 @@ CASES = [
     (feed.database_stats, feed.DATABASE_STATS_SQL),
     (feed.approval_changes, feed.APPROVAL_CHANGES_SQL),
     (cases.production_document_count, cases.PRODUCTION_DOCUMENT_COUNT_SQL),
+    (cases.case_catalog, cases.CASE_CATALOG_SQL),
 ]
 
 
