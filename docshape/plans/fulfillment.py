@@ -16,8 +16,8 @@ from docshape.operators.modelling import (
     Collection, Embedded, apply_model, distinct_rows, embed_latest,
 )
 from docshape.plans.orders import (
-    DOCUMENT_SIZES_SQL, LINE_FIELDS, MAX_DOCUMENT_BYTES, ORDER_KEY, collection_size_summary, distinct_orders,
-    distinct_lines, order_documents, order_sizes_from,
+    DOCUMENT_SIZES_SQL, LINE_FIELDS, MAX_DOCUMENT_BYTES, ORDER_DOCUMENTS_SQL, ORDER_KEY, collection_size_summary,
+    distinct_lines, distinct_orders, order_documents, order_sizes_from,
 )
 from docshape.session import new_run_dir
 from docshape.sources.sinks import files_bytes, run_together, write_collection
@@ -94,6 +94,18 @@ def order_view(spark: SparkSession, root: str) -> DataFrame:
         "lines")
 
 
+ORDER_VIEW_SQL = """
+WITH d AS (""" + ORDER_DOCUMENTS_SQL + """),
+st AS (""" + CURRENT_ORDER_STATUS_SQL + """),
+os AS (SELECT org_id, order_id, list_sort(list(DISTINCT shipment_id)) AS open_shipments
+       FROM shipment WHERE shipped_at IS NULL GROUP BY org_id, order_id)
+SELECT d.org_id, d.order_id, d.order_number, coalesce(st.current_status, upper(trim(d.order_status))) AS current_status,
+       CAST(len(d.lines) AS INTEGER) AS line_count, coalesce(os.open_shipments, []) AS open_shipments, d.lines
+FROM d LEFT JOIN st ON d.org_id = st.org_id AND d.order_id = st.order_id
+LEFT JOIN os ON d.org_id = os.org_id AND d.order_id = os.order_id
+"""
+
+
 def inventory_view(spark: SparkSession, root: str) -> DataFrame:
     """On-hand, stored reserved and open (unreleased) reservations per position, and what is
     available: on hand minus the larger of the stored and the open reserved quantity."""

@@ -46,6 +46,7 @@ CASES = [
     (feed.approval_changes, feed.APPROVAL_CHANGES_SQL),
     (cases.production_document_count, cases.PRODUCTION_DOCUMENT_COUNT_SQL),
     (cases.case_catalog, cases.CASE_CATALOG_SQL),
+    (fulfillment.order_view, fulfillment.ORDER_VIEW_SQL),
 ]
 
 
