@@ -107,6 +107,20 @@ class ByteBpe:
 
         return encoded(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """(ids, decoded) of each text in one pass: its ids as `encode` gives them and the bytes they decode to."""
+        model = self.model
+
+        @F.arrow_udf("ids binary, decoded binary")
+        def returned(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _codec(model)
+            for column in columns:
+                ids = pa.array([ids for group in text_groups(column) for ids in codec.encode(group)], pa.binary())
+                yield pa.StructArray.from_arrays(
+                    [ids, pa.array([codec.decode(v.as_py()) for v in ids], pa.binary())], ["ids", "decoded"])
+
+        return returned(text)
+
     def decode(self, ids: Column) -> Column:
         model = self.model
 

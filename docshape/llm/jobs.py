@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshape.llm import quality
+from docshape.llm import decontamination, quality
 from docshape.llm.bpe_codec import ByteBpe, read_ranks
+from docshape.llm.near_duplicates import near_duplicates
+from docshape.llm.sharding import assign_shards
 from docshape.llm.token_counts import token_counts
 from docshape.sources.tables import read_table
 
@@ -42,7 +44,28 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer: str | None
 def document_token_ids(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, with digests of the ids and of the decoded bytes."""
     codec = ByteBpe(read_ranks(ranks or _tokenizer_file("byte_bpe_multi_50k.tiktoken")))
-    encoded = read_table(spark, root, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    encoded = read_table(spark, root, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("r"))
+    return encoded.select("doc_id", (F.octet_length("r.ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("r.ids", 256).alias("ids_sha256"), F.sha2("r.decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate documents on shingles of four words, with the one to keep of each."""
+    return near_duplicates(read_table(spark, root, "documents"), words=4).drop("text_hash")
+
+
+def document_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that repeat passages of the benchmark, and the items they come from."""
+    hits = decontamination.benchmark_hits(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return hits.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                       F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+                       decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
+    """Every document in one of `shards` shards of equal row counts, with its place there."""
+    rows = read_table(spark, root, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return assign_shards(rows, shards).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                                              F.lit(None).cast("int").alias("grown_shard"))

@@ -19,9 +19,9 @@ from docshape.llm.wordbytes import mix
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pre-tokens that a Python worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Characters of text handled in one go. A longer text is handled alone.
-_TOGETHER = 1 << 19
+_TOGETHER = 1 << 18
 
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 _BASE = np.uint64(0xD1342543DE82EF95)
