@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshape.llm import decontamination, quality
+from docshape.llm import decontamination, language_model, quality
 from docshape.llm.bpe_codec import ByteBpe, read_ranks
+from docshape.llm.licences import licences
 from docshape.llm.near_duplicates import near_duplicates
 from docshape.llm.sharding import assign_shards
 from docshape.llm.token_counts import token_counts
@@ -69,3 +70,16 @@ def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFra
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
     return assign_shards(rows, shards).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                                               F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document, by token counts and by the neural model, both learned without the held-out fifth."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    scores = language_model.score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that documents state."""
+    return licences(read_table(spark, root, "documents"))
