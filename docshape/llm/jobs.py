@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from docshape.llm import decontamination, language_model, quality
 from docshape.llm.bpe_codec import ByteBpe, read_ranks
 from docshape.llm.licences import licences
+from docshape.llm.main_text import main_text, train_extractor
 from docshape.llm.near_duplicates import near_duplicates
+from docshape.llm.neighbours import nearest_neighbours
 from docshape.llm.sharding import assign_shards
 from docshape.llm.token_counts import token_counts
 from docshape.sources.tables import read_table
@@ -83,3 +85,14 @@ def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """Licences that documents state."""
     return licences(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", main_text(F.col("html"), train_extractor()).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth one."""
+    return nearest_neighbours(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
