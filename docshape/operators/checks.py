@@ -46,19 +46,10 @@ def column_rule_violations(df: DataFrame, table: str, rules: list[tuple[str, str
 def multiset_difference(source: DataFrame, target: DataFrame, cols: list[str]) -> DataFrame:
     """Rows whose multiplicity differs between two sides: ``side`` is ``missing`` when the source
     has more copies, ``extra`` when the target has, and ``n`` is the difference."""
-    s = source.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_s"))
-    t = target.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_t"))
-    t = t.select(*[F.col(c).alias(f"_t_{c}") for c in cols], "_t")
-    # Null-safe full join on every column, since line content may hold nulls.
-    cond = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in cols]
-    j = s.join(t, cond, "full")
-    merged = j.select(*[F.coalesce(F.col(c), F.col(f"_t_{c}")).alias(c) for c in cols],
-                      F.coalesce(F.col("_s"), F.lit(0)).alias("_s"),
-                      F.coalesce(F.col("_t"), F.lit(0)).alias("_t"))
-    diff = merged.filter(F.col("_s") != F.col("_t"))
-    return diff.select(
-        F.when(F.col("_s") > F.col("_t"), F.lit("missing")).otherwise(F.lit("extra")).alias("side"),
-        *cols, F.abs(F.col("_s") - F.col("_t")).cast("long").alias("n"))
+    signed = source.select(*cols, F.lit(1).alias("_n")).union(target.select(*cols, F.lit(-1).alias("_n")))
+    diff = signed.groupBy(*cols).agg(F.sum("_n").alias("_n")).filter(F.col("_n") != 0)
+    return diff.select(F.when(F.col("_n") > 0, F.lit("missing")).otherwise(F.lit("extra")).alias("side"),
+                       *cols, F.abs("_n").cast("long").alias("n"))
 
 
 def copies_and_conflicts(df: DataFrame, key: list[str]) -> DataFrame:

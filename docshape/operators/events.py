@@ -27,6 +27,9 @@ GENERATED_ID_PREFIX = "gen:"
 # Keys of an event line that are columns of their own rather than payload.
 ENVELOPE_KEYS = ("type", "ts", "id")
 
+# Epoch seconds of the years 1 and 10000, between which timestamps lie.
+FIRST_SECOND, END_SECOND = -62_135_596_800, 253_402_300_800
+
 PARSED_LINE = T.StructType([
     T.StructField("ok", T.BooleanType()), T.StructField("type", T.StringType()),
     T.StructField("ts_micros", T.LongType()), T.StructField("id", T.StringType()),
@@ -37,29 +40,38 @@ PARSED_LINE = T.StructType([
 def _text(v) -> str | None:
     if v is None:
         return None
-    return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    return _encodable(v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False))
 
 
 def _micros(ts) -> int | None:
-    if isinstance(ts, bool) or not isinstance(ts, (int, float)):
+    """Microseconds of an epoch time in seconds; null unless it is a number within the years 1 to 9999."""
+    if isinstance(ts, bool) or not isinstance(ts, (int, float)) or not FIRST_SECOND <= ts < END_SECOND:
         return None
-    if isinstance(ts, int):
-        return ts * 1_000_000
     return int((Decimal(repr(ts)) * 1_000_000).to_integral_value(ROUND_HALF_EVEN))
 
 
+def _no_constant(name: str) -> None:
+    """NaN and infinities are not JSON."""
+    raise ValueError(name)
+
+
+def _encodable(text: str) -> str:
+    """The text with lone surrogates, which UTF-8 cannot hold, as the escapes they came from."""
+    return text.encode("utf-8", "backslashreplace").decode()
+
+
 def parse_line(line: str | None) -> tuple:
     """(ok, type, ts micros, id, case, payload) of one raw line; ``ok`` is false unless the line is
     a JSON object with a non-empty string ``type``.  The payload keeps the line's key order."""
     try:
-        obj = json.loads(line) if line is not None else None
-    except ValueError:
+        obj = json.loads(line, parse_constant=_no_constant) if line is not None else None
+    except (ValueError, RecursionError):
         obj = None
     if not isinstance(obj, dict) or not isinstance(obj.get("type"), str) or obj["type"] == "":
         return (False, None, None, None, None, None)
     payload = {k: v for k, v in obj.items() if k not in ENVELOPE_KEYS}
-    return (True, obj["type"], _micros(obj.get("ts")), _text(obj.get("id")), _text(payload.get("case")),
-            json.dumps(payload, separators=(",", ":"), ensure_ascii=False))
+    return (True, _encodable(obj["type"]), _micros(obj.get("ts")), _text(obj.get("id")), _text(payload.get("case")),
+            _encodable(json.dumps(payload, separators=(",", ":"), ensure_ascii=False)))
 
 
 @F.pandas_udf(PARSED_LINE)
@@ -169,8 +181,9 @@ def user_collections(colls: Column) -> Column:
 
 
 def db_stats_events(events: DataFrame) -> DataFrame:
-    """db_stats polls with a real id, their payload typed."""
+    """db_stats polls with a real id, their payload typed; a poll delivered again counts once, as it first arrived."""
     ev = events.filter((F.col("type") == "db_stats") & has_real_id(events))
+    ev = ev.groupBy("id").agg(F.min(F.struct("received_at", "payload")).alias("e")).select("id", "e.*")
     return ev.select(F.col("id").alias("event_id"), "received_at",
                      F.from_json("payload", DB_STATS).alias("s")).select("event_id", "received_at", "s.*")
 

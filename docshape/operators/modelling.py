@@ -45,9 +45,10 @@ def child_arrays(child: DataFrame, on: list[str], into: str, fields: list[str],
     # the fields in document order.  (A struct nesting a sort key and a payload costs several
     # times more to aggregate and sort.)
     arr = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in sort_cols])))
-    if distinct:
-        arr = F.array_distinct(arr)
-    return child.groupBy(*on).agg(
+    rows = child.select(*on, *[c for c in sort_cols if c not in on])
+    if distinct:  # before the arrays are built, so that copies combine map-side and no array is searched
+        rows = rows.distinct()
+    return rows.groupBy(*on).agg(
         F.transform(arr, lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias(into))
 
 

@@ -74,10 +74,11 @@ FROM e GROUP BY ALL
 # (re-delivered lines count again), user collections are those whose name after the first dot
 # does not start with "system.", and missing numbers count 0.
 DATABASE_STATS_SQL = """
-WITH l AS (SELECT row_number() OVER () AS rid, line FROM progress_events WHERE json_valid(line)),
+WITH l AS (SELECT row_number() OVER () AS rid, received_at, line FROM progress_events WHERE json_valid(line)),
 o AS (SELECT rid, line FROM l WHERE json_type(line) = 'OBJECT' AND json_type(line, '$.type') = 'VARCHAR'
         AND json_extract_string(line, '$.type') = 'db_stats' AND json_type(line, '$.id') IS NOT NULL
-        AND json_type(line, '$.id') <> 'NULL'),
+        AND json_type(line, '$.id') <> 'NULL'
+      QUALIFY row_number() OVER (PARTITION BY json_extract_string(line, '$.id') ORDER BY received_at, line) = 1),
 e AS (SELECT rid, json_extract_string(line, '$.id') AS event_id,
              CASE json_type(line, '$.case') WHEN 'VARCHAR' THEN json_extract_string(line, '$.case')
                   WHEN 'NULL' THEN NULL ELSE json_extract(line, '$.case')::VARCHAR END AS "case",

@@ -259,12 +259,15 @@ def ancestor_walk(links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     root, a parent that is no category, or a node already on the path (a cycle).
 
     A recursive CTE: each round is one join of the frontier with the edges, so the work is the sum
-    of the chain lengths, and the path check stops cycles.  Returns (walk, categories, edges).
+    of the chain lengths, and the path check stops cycles.  Because that check ends every walk, the
+    session's limits on recursion are lifted.  Returns (walk, categories, edges).
     """
     cats = links.select("org_id", "category_id").distinct()
     edges = links.filter(F.col("parent_category_id").isNotNull()).select(
         "org_id", "category_id", "parent_category_id").distinct()
     spark = links.sparkSession
+    for limit in ("Level", "Row"):
+        spark.conf.set(f"spark.sql.cteRecursion{limit}Limit", "-1")
     tag = uuid.uuid4().hex[:12]
     cats.createOrReplaceTempView(f"_cats_{tag}")
     edges.createOrReplaceTempView(f"_edges_{tag}")

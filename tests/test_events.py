@@ -87,3 +87,12 @@ def test_hourly_windows_count_late_rows(spark):
     rows = {(r.window_start, r.type): (r.events, r.late) for r in ev.events_per_type_window(_events(spark, feed)).collect()}
     assert rows[(datetime.datetime(2025, 3, 1, 12), "x")] == (1, 0)
     assert rows[(datetime.datetime(2025, 3, 1, 10), "x")] == (1, 1)
+
+
+def test_no_line_stops_the_parse(spark):
+    """Lines made up to break a parser: lone surrogates, impossible times, constants that are not JSON."""
+    lines = ['{"type":"a","id":"\\ud83d","text":"\\ud83d"}', '{"type":"a","ts":1e300}', '{"type":"a","ts":99999999999999999}', '{"type":"a","ts":NaN}']
+    raw = spark.createDataFrame([(x,) for x in lines], "line string")
+    rows = [r.p for r in raw.select(ev.parse_lines("line").alias("p")).collect()]
+    assert [r.ok for r in rows] == [True, True, True, False]
+    assert rows[0].id == "\\ud83d" and rows[1].ts_micros is None and rows[2].ts_micros is None

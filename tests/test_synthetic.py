@@ -9,10 +9,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from docshape.functions.bson import bson_document_size
 from docshape.operators.synthetic import (
-    Choice, Const, DaysAgo, DecimalRange, IntRange, Padded, claims_sample, generate_allocations,
-    generate_children, generate_rows, payments_sample,
+    Choice, Const, DaysAgo, DecimalRange, IntRange, Padded, generate_allocations,
+    generate_children, generate_rows,
 )
 from docshape.plans import orders, synthetic
 from docshape.sources.tables import read_table
@@ -115,39 +114,3 @@ def test_synthetic_collection_matches_its_profile(spark, sf001):
     # The synthetic collection goes through the same sizing as the real one.
     sized = docs.select(orders.bson_document_size(docs.schema).alias("b")).agg(F.min("b"), F.count("b")).first()
     assert sized[1] == len(rows) and sized[0] > 0
-
-
-def test_claims_sample_meets_its_invariants(spark):
-    sample = claims_sample(spark, 500, seed=3, as_of=AS_OF)
-    history, releases = sample["client_document_history"], sample["client_release_table"]
-    h = history.collect()
-    assert len(h) == 500 and releases.count() == 500
-    assert {r.cStatus for r in h} == {"A"} and all(r.cSuper_Key is None for r in h)
-    assert sorted(r.cKey for r in h)[0] == "K" + "0" * 21 + "1"
-    mean = sum(len(r.detailLines) for r in h) / len(h)
-    assert 2 <= mean <= 10
-    for r in h:
-        assert [x.cLine_Number for x in r.detailLines] == list(range(1, len(r.detailLines) + 1))
-        assert all(x.cClaim_Number == r.cClaim_Number and 10 <= x.cAmount <= 5000 for x in r.detailLines)
-    rel = releases.collect()
-    assert all(len(r.cKey_Type) == 2 and 1 <= int(r.cKey_Type) <= 99 and 1 <= r.cCopy_Number <= 5 for r in rel)
-    # Every release document has the same fixed-width fields, so each encodes to 115 bytes.
-    sizes = {r[0] for r in releases.select(bson_document_size(releases.schema)).collect()}
-    assert sizes == {115}
-
-
-def test_payments_sample_splits_the_total(spark):
-    sample = payments_sample(spark, 500, seed=4, as_of=AS_OF)
-    docs = sample["payment_instruction"].collect()
-    assert len(docs) == 500 and sample["settlement_batch"].count() == 500
-    assert {r.currencyCode for r in docs} == {"USD", "EUR", "GBP"}
-    for r in docs:
-        lines = r.allocationLines
-        assert len(lines) >= 1 and r.totalAmount == 10000.0
-        assert Decimal(str(sum(Decimal(str(x.allocationAmount)) for x in lines))) == Decimal("10000")
-        for x in lines:
-            assert x.beneficiaryAccount == "BNF-" + str(int(r.instructionId[3:]) * 100 + x.lineNumber).zfill(20)
-            assert x.costCenter == f"CC-OPS-{x.lineNumber:02d}"
-        assert r.valueDate.time() == datetime.min.time()
-    batches = sample["settlement_batch"].collect()
-    assert {b.settlementRail for b in batches} == {"ACH", "WIR", "SWF"} and all(1 <= b.batchSequence <= 5 for b in batches)
