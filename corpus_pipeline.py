@@ -17,6 +17,7 @@ from docshape.llm.bpe_codec import ByteBpe, read_ranks
 from docshape.llm.decontamination import without_contaminated
 from docshape.llm.near_duplicates import without_near_duplicates
 from docshape.llm.saved import saved
+from docshape.llm.shipping import ship_package
 from docshape.sources.tables import read_table
 
 
@@ -53,6 +54,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents of a folder; each one's result is saved before the next begins."""
+    ship_package(spark)
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, root), name)
