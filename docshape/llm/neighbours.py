@@ -26,6 +26,8 @@ ORDERINGS, DIMENSIONS, BITS = 4, 6, 5
 RANGES = 64
 #: Vectors of a range that are compared at once; larger ranges are split into blocks.
 BLOCK_ROWS = 8192
+#: Rough distances held at once.
+_PRODUCT_CELLS = 1 << 22
 #: Vectors that scale the projections, and queries that measure the window, at most.
 SCALING_ROWS, MEASURING_QUERIES = 5_000, 100
 #: Share of true neighbours that the window must hold in the measurement.
@@ -62,17 +64,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
-def _closest(ids: np.ndarray, vectors: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and distances of the k nearest vectors but the query's own, ties to smaller ids."""
-    distance = np.sqrt(np.square(vectors - query).sum(1))
-    distance[ids == query_id] = np.inf
-    if len(ids) > k:
-        near = np.flatnonzero(distance <= np.partition(distance, k - 1)[k - 1])
-    else:
-        near = np.arange(len(ids))
-    near = near[np.lexsort((ids[near], distance[near]))][:k]
-    near = near[np.isfinite(distance[near])]
-    return ids[near], distance[near]
+def _closest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple]:
+    """(query id, vector id, distance) arrays of each query's k nearest vectors but its own, ties to smaller ids.
+
+    One matrix product for many queries finds who can be among the k nearest, with room for its rounding;
+    only for those is the distance computed exactly.
+    """
+    found, squares = [], np.square(vectors).sum(1)
+    for at in range(0, len(queries), step := max(1, _PRODUCT_CELLS // len(vectors))):
+        some, names = queries[at:at + step], query_ids[at:at + step]
+        rough = squares - 2 * (some @ vectors.T)
+        rough[ids == names[:, None]] = np.inf
+        limit = np.partition(rough, k - 1, axis=1)[:, k - 1] if len(ids) > k else np.full(len(some), np.inf)
+        room = 1e-12 * vectors.shape[1] * (squares.max() + np.square(some).sum(1))
+        for name, query, row, most in zip(names, some, rough, limit + room):
+            near = np.flatnonzero((row <= most) & (ids != name))
+            distance = np.sqrt(np.square(vectors[near] - query).sum(1))
+            best = np.lexsort((ids[near], distance))[:k]
+            found.append((np.full(len(best), name), ids[near[best]], distance[best]))
+    return found
 
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -95,20 +105,22 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
+    """The k best of each query. A pair found several times has one rank, so copies go after the ranking, where
+    the rows are few and already lie together."""
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k).distinct()
 
 
 def _true_neighbours(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Exact neighbours of a bounded number of queries, by comparing them with all vectors."""
-    asked = [(r.vec_id, np.array(r.embedding, float)) for r in queries.collect()]
+    asked = queries.select("vec_id", "embedding").collect()
+    names = np.array([r.vec_id for r in asked], np.int64)
+    matrix = np.array([r.embedding for r in asked], float)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                ids, vectors = batch.column("vec_id").to_numpy(), _matrix(batch.column("embedding"))
-                near = [(q, *_closest(ids, vectors, q, v, k)) for q, v in asked]
-                yield _batch([(np.full(len(i), q), i, s) for q, i, s in near])
+            if batch.num_rows and len(names):
+                yield _batch(_closest(batch.column("vec_id").to_numpy(), _matrix(batch.column("embedding")), names, matrix, k))
 
     return _top(rows.mapInArrow(compared, _FOUND), k)
 
@@ -180,9 +192,7 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, recall
                     held.append(matrix[a:b])
                 elif held:
                     ids, held = [np.concatenate(ids)], [np.concatenate(held)]
-                    for q, v in zip(names[a:b], matrix[a:b]):
-                        near, score = _closest(ids[0], held[0], q, v, k)
-                        found.append((np.full(len(near), q), near, score))
+                    found += _closest(ids[0], held[0], names[a:b], matrix[a:b], k)
             yield _batch(found)
 
     found = (together.select("part", "asks", "vec_id", "embedding").repartition("part").sortWithinPartitions("part", "asks")
