@@ -250,7 +250,8 @@ def events_per_type_window(events: DataFrame, late_after_seconds: int = 60) -> D
     """Counts per type in whole UTC hours of event time; ``late`` counts rows that arrived more
     than ``late_after_seconds`` after their ts.  A late event still counts in its own hour."""
     late = F.col("received_at") > F.col("ts") + F.make_dt_interval(secs=F.lit(late_after_seconds))
-    return events.groupBy(F.date_trunc("hour", "ts").alias("window_start"), "type").agg(
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+    return events.groupBy(hour.alias("window_start"), "type").agg(
         F.count(F.lit(1)).cast("long").alias("events"), F.count_if(late).cast("long").alias("late"))
 
 

@@ -138,8 +138,9 @@ def resolve_contract_price(spark: SparkSession, root: str) -> DataFrame:
     price).  An as-of join: equi-join on tenant, contract and SKU with the date and tier as range
     conditions, then ``max_by`` per line.  The aggregate groups on the join keys plus the line, so
     it reuses the join's partitioning; lines without a contract skip the join entirely."""
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("placed_at") / 86400).cast("int"))
     header = distinct_orders(read_table(spark, root, "order_header"), "contract_id", "placed_at").select(
-        *ORDER_KEY, "contract_id", F.to_date("placed_at").alias("_day"))
+        *ORDER_KEY, "contract_id", utc_day.alias("_day"))
     lines = distinct_lines(read_table(spark, root, "order_line")).join(header, ORDER_KEY, "inner")
     prices = read_table(spark, root, "contract_price").select(
         "org_id", "contract_id", "sku", "valid_from", "valid_to",

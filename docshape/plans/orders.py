@@ -329,18 +329,20 @@ def upsert_documents(existing: DataFrame, incoming: DataFrame, key: list[str]) -
 # Lookups
 
 
-def find_orders_by_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Whole documents for a batch of (org_id, order_id) keys; unknown keys give no row.  A small
-    batch is broadcast by the planner from its size; a large one is a shuffled semi-join."""
+def find_orders_by_key(header: DataFrame, line: DataFrame, keys: DataFrame) -> DataFrame:
+    """Whole documents for a batch of (org_id, order_id) keys; unknown keys give no row.  The keys
+    narrow both extracts, so only the wanted orders' lines are nested.  A small batch is broadcast
+    by the planner from its size; a large one is a shuffled semi-join."""
     batch = keys.select(*ORDER_KEY).distinct()
-    return docs.join(batch, ORDER_KEY, "left_semi").select(
+    wanted_header, wanted_line = (rows.join(batch, ORDER_KEY, "left_semi") for rows in (header, line))
+    return order_documents(wanted_header, wanted_line).select(
         "org_id", "order_id", "order_number", "order_status", "order_total", "lines")
 
 
 def find_orders_by_key_job(spark: SparkSession, root: str) -> DataFrame:
     """Lookup of every order key found in the line extract (orphan keys find nothing)."""
-    keys = read_table(spark, root, "order_line").select(*ORDER_KEY)
-    return find_orders_by_key(order_documents_from(spark, root), keys)
+    line = read_table(spark, root, "order_line")
+    return find_orders_by_key(read_table(spark, root, "order_header"), line, line.select(*ORDER_KEY))
 
 
 FOUND_ORDERS_BY_KEY_SQL = """

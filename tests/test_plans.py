@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docshape.operators import checks
-from docshape.plans import cases, fulfillment, orders
+from docshape.plans import cases, feed, fulfillment, orders
 from docshape.sources.tables import read_table
 
 
@@ -65,3 +65,27 @@ def test_quarantine_combines_copies_before_every_shuffle(no_aqe, sf001):
     marked = checks.quarantine_reasons(line, ["org_id", "order_id", "line_number"], ["org_id", "order_id"])
     children = _exchange_children(_plan(marked))
     assert children and all("HashAggregate" in c for c in children), children
+
+
+def test_key_lookup_nests_only_wanted_lines(no_aqe, sf001):
+    header, line = (read_table(no_aqe, sf001, name) for name in ("order_header", "order_line"))
+    keys = header.select("org_id", "order_id").limit(3)
+    found = orders.find_orders_by_key(header, line, keys)
+    plan = _plan(found)
+    # Operators print above their inputs: each semi-join follows the aggregate that it feeds.
+    assert plan.count("LeftSemi") == 2
+    assert plan.index("collect_list") < plan.rindex("LeftSemi")
+    assert found.count() == keys.distinct().count()
+
+
+def test_hours_and_days_are_utc_in_any_session(spark, sf001):
+    def rows(job):
+        return sorted(map(str, job(spark, sf001).selectExpr("hash(*) AS h").collect()))
+
+    jobs = [feed.events_per_type_window, fulfillment.resolve_contract_price]
+    expected = [rows(job) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert [rows(job) for job in jobs] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
