@@ -45,7 +45,7 @@ def text_groups(column: pa.Array, characters: int = _TOGETHER) -> Iterator[list[
 @cache
 def _kinds() -> tuple[np.ndarray, np.ndarray]:
     """Kind and hash value of every character."""
-    every = "".join(map(chr, range(0x110000)))
+    every = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     kinds = np.full(len(every), _OTHER, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
         for run in regex.finditer(pattern, every):
