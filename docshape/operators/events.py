@@ -133,23 +133,24 @@ def recent_events(events: DataFrame, n: int = 500) -> DataFrame:
 
 def coalesce_text_runs(events: DataFrame) -> DataFrame:
     """Segments of consecutive non-empty ``assistant_text`` fragments per run; any other event of
-    the run closes the open segment.  Empty fragments are dropped first, so they never break one."""
+    the run closes the open segment.  Empty fragments add no text and never break a segment, but its
+    times are those of its first and last fragment, empty or not; segments without text are left out."""
     run_id = F.get_json_object("payload", "$.run_id")
     text = F.get_json_object("payload", "$.text")
     is_text = F.col("type") == "assistant_text"
-    ev = events.select(run_id.alias("run_id"), "received_at", "id", "type", text.alias("text")).filter(
-        F.col("run_id").isNotNull()).filter(~(is_text & F.coalesce(F.col("text") == "", F.lit(True))))
+    ev = events.select(run_id.alias("run_id"), "received_at", "id", "type", text.alias("text")).filter(F.col("run_id").isNotNull())
     w = Window.partitionBy("run_id").orderBy("received_at", "id")
     ev = ev.withColumn("_t", is_text)
     start = F.col("_t") & ~F.coalesce(F.lag("_t").over(w), F.lit(False))
-    ev = ev.withColumn("segment", F.sum(start.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    frags = ev.filter(F.col("_t"))
-    parts = F.sort_array(F.collect_list(F.struct("received_at", "id", "text")))
-    return frags.groupBy("run_id", "segment").agg(
+    ev = ev.withColumn("_part", F.sum(start.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    has_text = F.col("text") != ""
+    parts = F.sort_array(F.collect_list(F.when(has_text, F.struct("received_at", "id", "text"))))
+    segments = ev.filter(F.col("_t")).groupBy("run_id", "_part").agg(
         F.array_join(F.transform(parts, lambda p: p["text"]), "").alias("text"),
-        F.count(F.lit(1)).cast("int").alias("fragments"),
-        F.min("received_at").alias("started_at"), F.max("received_at").alias("ended_at")).select(
-        "run_id", F.col("segment").cast("int"), "text", "fragments", "started_at", "ended_at")
+        F.count_if(has_text).cast("int").alias("fragments"),
+        F.min("received_at").alias("started_at"), F.max("received_at").alias("ended_at")).filter(F.col("fragments") > 0)
+    number = F.row_number().over(Window.partitionBy("run_id").orderBy("_part"))
+    return segments.select("run_id", number.cast("int").alias("segment"), "text", "fragments", "started_at", "ended_at")
 
 
 def approval_changes(events: DataFrame) -> DataFrame:

@@ -48,9 +48,12 @@ x AS (SELECT case_name, path, CAST(ordinal AS INTEGER) AS ordinal, g.name AS ind
 EXTRACTED_INDEXES_SQL = _PIECES_SQL + "SELECT * FROM x"
 
 
-def audit_case_indexes(spark: SparkSession, root: str) -> DataFrame:
+def audit_case_indexes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Index pairs of one case and collection with the same uniqueness where one field list is a
-    strict prefix of the other (directions ignored), shorter first; repeated definitions once."""
+    strict prefix of the other (directions ignored), shorter first; repeated definitions once.  How
+    many pieces of each case's scripts were skipped is written beside it (``out/skipped_pieces``)."""
+    out = out or new_run_dir(spark, "audit_case_indexes")
+    write_collection(skipped_ddl_pieces(spark, root), f"{out}/skipped_pieces")
     found = extract_indexes(spark, root).select("case_name", "collection", F.col("index_name").alias("name"),
                                                 "fields", "unique").distinct()
     pairs = ix.prefix_pairs(found, ["case_name", "collection", "unique"])

@@ -365,7 +365,9 @@ def link_returns(requests: DataFrame, return_lines: DataFrame, order_lines: Data
 
     ``requests`` has (return_id, org_id, order_id, return_status); ``return_lines`` (return_id,
     line_number, order_line_number, sku, qty_returned).  A return line whose order line is missing
-    is kept with ``resolved`` false; lines repeated in the order extract are taken once.
+    is kept with ``resolved`` false; lines repeated in the order extract are taken once.  If several
+    order lines share the number, the one of the returned SKU is taken, else the first by SKU,
+    quantity, price and status, so a return line never comes out twice.
     """
     rl = return_lines.join(requests, "return_id", "inner")
     ol = distinct_lines(order_lines).select(
@@ -373,6 +375,9 @@ def link_returns(requests: DataFrame, return_lines: DataFrame, order_lines: Data
         F.col("sku").alias("ordered_sku"), "qty_ordered", "unit_price",
         F.col("line_status").alias("order_line_status"))
     j = rl.join(ol, ORDER_KEY + ["order_line_number"], "left")
+    best = F.struct((~F.col("sku").eqNullSafe(F.col("ordered_sku"))).alias("_other"),
+                    "ordered_sku", "qty_ordered", "unit_price", "order_line_status")
+    j = j.groupBy(*rl.columns).agg(F.min(best).alias("_best")).select(*rl.columns, "_best.*")
     return j.select("return_id", "line_number", "org_id", "order_id", "order_line_number", "return_status",
                     "sku", "qty_returned", "ordered_sku", "qty_ordered", "unit_price", "order_line_status",
                     F.col("qty_ordered").isNotNull().alias("resolved"))
@@ -509,7 +514,7 @@ FROM shipment s LEFT JOIN a ON s.org_id = a.org_id AND s.shipment_id = a.shipmen
 """
 
 # The fulfillment document model: orders embed their lines and status trail, shipments embed their
-# carrier events, inventory positions stay a separate collection.
+# five newest carrier events and the full trail is a collection of its own, as are inventory positions.
 FULFILLMENT_MODEL = [
     Collection("orders", "order_header", ORDER_KEY, embedded=[
         Embedded("order_line", "lines", ORDER_KEY, LINE_FIELDS,
@@ -519,8 +524,10 @@ FULFILLMENT_MODEL = [
                  ["seq", "changed_at"]),
     ]),
     Collection("shipments", "shipment", SHIPMENT_KEY, embedded=[
-        Embedded("shipment_event", "events", SHIPMENT_KEY, EVENT_FIELDS, ["event_seq", "event_at"]),
+        Embedded("shipment_event", "events", SHIPMENT_KEY, EVENT_FIELDS, ["event_seq", "event_at"], latest=5,
+                 newest_first=["event_seq", "event_at", "event_type", "location_code", "payload_json"]),
     ]),
+    Collection("shipment_events", "shipment_event", [*SHIPMENT_KEY, *EVENT_FIELDS]),
     Collection("inventory_positions", "inventory_position", ["org_id", "warehouse_id", "sku"]),
 ]
 

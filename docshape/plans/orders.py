@@ -251,7 +251,9 @@ def load_and_quarantine_extracts(spark: SparkSession, root: str, out: str | None
     out = load_extracts(spark, root, out)
     parts = []
     for name in EXTRACTS:
-        bad = spark.read.parquet(f"{out}/{name}").filter(F.col("status") == "bad")
+        # An extract without rows leaves no file to read columns from.
+        written = spark.read.schema("rows bigint, reasons array<string>, status string").parquet(f"{out}/{name}")
+        bad = written.filter(F.col("status") == "bad")
         parts.append(bad.select(F.lit(name).alias("table_name"), F.explode("reasons").alias("reason"), "rows"))
     result = parts[0]
     for p in parts[1:]:

@@ -181,12 +181,12 @@ def _segments(events: list) -> list[dict]:
             open_seg = None
             continue
         if open_seg is None:
-            open_seg = {"segment": len(out) + 1, "text": "", "fragments": 0, "started": t, "ended": t}
+            open_seg = {"text": "", "fragments": 0, "started": t}
             out.append(open_seg)
-        open_seg["text"] += text
-        open_seg["fragments"] += 1
+        open_seg["text"] += text or ""
+        open_seg["fragments"] += bool(text)
         open_seg["ended"] = t
-    return out
+    return [{"segment": i, **seg} for i, seg in enumerate((s for s in out if s["fragments"]), 1)]
 
 
 def _segment_update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -194,9 +194,7 @@ def _segment_update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Ite
     for pdf in pdfs:
         for r in pdf.itertuples(index=False):
             is_text = r.type == "assistant_text"
-            if is_text and (r.text is None or r.text == ""):
-                continue
-            events.append([_micros(r.received_at), r.id, is_text, r.text if is_text else None])
+            events.append([_micros(r.received_at), r.id, is_text, r.text if is_text and not pd.isna(r.text) else None])
     version += 1
     state.update((json.dumps(events), version))
     yield pd.DataFrame([{"run_id": key[0], "segment": g["segment"], "text": g["text"], "fragments": g["fragments"],
@@ -206,8 +204,8 @@ def _segment_update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 def coalesce_text_runs_stream(spark: SparkSession, root: str, out: str | None = None,
                               max_files: int | None = None) -> DataFrame:
-    """Text segments per run built as the feed arrives.  A run's events (one agent turn; empty
-    fragments dropped) are its state, and each batch re-emits the run's segments as a new version,
+    """Text segments per run built as the feed arrives.  A run's events (one agent turn) are
+    its state, and each batch re-emits the run's segments as a new version,
     so events arriving out of order still give the batch segments, and a segment still open when
     the stream ends is included."""
     out = out or new_run_dir(spark, "coalesce_text_runs_stream")

@@ -39,8 +39,10 @@ def test_text_segments(spark):
             {"type": "assistant_text", "id": "2", "run_id": "r", "text": ""},
             {"type": "assistant_text", "id": "3", "run_id": "r", "text": "world"},
             {"type": "tool_activity", "id": "4", "run_id": "r", "tool": "Read"},
-            {"type": "assistant_text", "id": "5", "run_id": "r", "text": " again"}]
+            {"type": "assistant_text", "id": "5", "run_id": "r", "text": " again"},
+            {"type": "assistant_text", "id": "6", "run_id": "r", "text": ""}]
     rows = ev.coalesce_text_runs(_events(spark, feed)).orderBy("segment").collect()
+    assert rows[1].ended_at - rows[1].started_at == datetime.timedelta(seconds=1)
     assert [(r.segment, r.text, r.fragments) for r in rows] == [(1, "Hello world", 2), (2, " again", 1)]
 
 

@@ -89,16 +89,14 @@ def test_text_segments(spark, sf001, events):
             if e["type"] != "assistant_text":
                 open_seg = None
                 continue
-            text = e["payload"].get("text")
-            if not text:
-                continue
+            text = e["payload"].get("text") or ""
             if open_seg is None:
-                open_seg = [len(segments) + 1, "", 0, e["received_at"], e["received_at"]]
+                open_seg = ["", 0, e["received_at"], e["received_at"]]
                 segments.append(open_seg)
-            open_seg[1] += text
-            open_seg[2] += 1
-            open_seg[4] = e["received_at"]
-        want |= {(rid, *seg) for seg in segments}
+            open_seg[0] += text
+            open_seg[1] += text != ""
+            open_seg[3] = e["received_at"]
+        want |= {(rid, i, *seg) for i, seg in enumerate((s for s in segments if s[1]), 1)}
     got = {(r.run_id, r.segment, r.text, r.fragments, r.started_at, r.ended_at) for r in feed.coalesce_text_runs(spark, sf001).collect()}
     assert got == want
 
