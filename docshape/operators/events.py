@@ -182,9 +182,11 @@ def user_collections(colls: Column) -> Column:
 
 
 def db_stats_events(events: DataFrame) -> DataFrame:
-    """db_stats polls with a real id, their payload typed; a poll delivered again counts once, as it first arrived."""
+    """db_stats polls with a real id, their payload typed; a poll delivered again counts once, as it first arrived.
+    A stream gives every delivery, since only the state of its consumer can tell which came first."""
     ev = events.filter((F.col("type") == "db_stats") & has_real_id(events))
-    ev = ev.groupBy("id").agg(F.min(F.struct("received_at", "payload")).alias("e")).select("id", "e.*")
+    if not ev.isStreaming:
+        ev = ev.groupBy("id").agg(F.min(F.struct("received_at", "payload")).alias("e")).select("id", "e.*")
     return ev.select(F.col("id").alias("event_id"), "received_at",
                      F.from_json("payload", DB_STATS).alias("s")).select("event_id", "received_at", "s.*")
 

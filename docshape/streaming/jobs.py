@@ -287,6 +287,8 @@ def _settled_update(stable_polls: int):
                               r.fingerprint, bool(r.stale),
                               None if pd.isna(r.storageSize) else int(r.storageSize),
                               None if pd.isna(r.indexSize) else int(r.indexSize)])
+        # A poll delivered again counts once, as it first arrived.
+        polls = list({p[2]: p for p in sorted(polls, key=lambda p: p[1], reverse=True)}.values())
         chosen, settled = _settle([[(-1 if p[0] is None else p[0])] + p[1:] for p in polls], stable_polls)
         version += 1
         state.update((json.dumps(polls), version))
