@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known licence sentences: an identifier and wordings as the licences and their usual notices give them.
+#: Known licence sentences: an identifier and wordings as the licences and their usual notices give them. Texts are
+#: split after every colon and semicolon, so a wording ends at its first.
 SENTENCES: list[tuple[str, str]] = [
     ("mit-notice", "Released under the MIT License."),
     ("mit-notice", "Licensed under the MIT License."),
@@ -29,10 +30,11 @@ SENTENCES: list[tuple[str, str]] = [
     ("apache-comply", "you may not use this file except in compliance with the License."),
     ("gpl-3-notice", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl-3-notice", "Licensed under the GNU General Public License, version 3."),
-    ("gpl-3-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-     "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("gpl-2-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
-     "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("gpl-3-later", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+     "Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("gpl-terms", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+     "Software Foundation;"),
+    ("2-or-later", "either version 2 of the License, or (at your option) any later version."),
     ("bsd-grant", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
      "following conditions are met:"),
     ("bsd-source", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."),
@@ -59,7 +61,7 @@ RULES: list[tuple[str, list[str]]] = [
     ("Apache-2.0", ["apache-2-notice"]),
     ("GPL-3.0-only", ["gpl-3-notice"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
-    ("GPL-2.0-or-later", ["gpl-2-later"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "2-or-later"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("ISC", ["isc-grant"]),

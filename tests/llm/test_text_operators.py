@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from docshape.llm import bytecnn, decontamination, language_model, main_text, near_duplicates, quality
 from docshape.llm.bpe_codec import ByteBpe, read_ranks
 from docshape.llm.components import smallest_reachable
-from docshape.llm.licences import licences
+from docshape.llm.licences import SENTENCES, licences
 from docshape.llm.neighbours import hilbert_keys, nearest_neighbours
 from docshape.llm.pretokens import SPLIT_PATTERN
 from docshape.llm.sharding import assign_shards, ring_owners
@@ -159,6 +159,18 @@ def test_licences_need_their_sentences_in_order(spark):
     assert got == {0: ["BSD-2-Clause"], 1: [], 2: ["MIT"]}
 
 
+def test_every_known_licence_sentence_is_found(spark):
+    got = {r.doc_id: r.sentences for r in licences(_docs(spark, [wording for _, wording in SENTENCES])).collect()}
+    assert got == {i: [sentence] for i, (sentence, _) in enumerate(SENTENCES)}
+
+
+def test_gpl_notices_give_their_licence(spark):
+    notice = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+              "the Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n")
+    got = {r.doc_id: r.licences for r in licences(_docs(spark, [notice.format(";", ";", 2), notice.format(":", ",", 3)])).collect()}
+    assert got == {0: ["GPL-2.0-or-later"], 1: ["GPL-3.0-or-later"]}
+
+
 def test_quality_is_learned_and_holds_on_unseen_texts(spark):
     rng = np.random.default_rng(8)
     word = lambda: "".join(rng.choice(list("aeinorst"), rng.integers(2, 8)))
