@@ -1,16 +1,18 @@
 """Licences that documents state, recognised sentence by sentence.
 
-Sentences are normalised and looked up among known licence sentences. A document's known sentences, in text
-order, are then matched against rules: a licence is found if the rule's sentences occur in the rule's order.
+Known licence sentences are looked for in the normalised text, from the start of a sentence or line to the end of
+one. A document's known sentences, in text order, are then matched against rules: a licence is found if the
+rule's sentences occur in the rule's order.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known licence sentences: an identifier and wordings as the licences and their usual notices give them. Texts are
-#: split after every colon and semicolon, so a wording ends at its first.
+#: Known licence sentences: an identifier and wordings as the licences and their usual notices give them.
 SENTENCES: list[tuple[str, str]] = [
     ("mit-notice", "Released under the MIT License."),
     ("mit-notice", "Licensed under the MIT License."),
@@ -72,35 +74,38 @@ RULES: list[tuple[str, list[str]]] = [
     ("all-rights-reserved", ["all-rights-reserved"]),
 ]
 
-#: Ends of sentences and paragraphs. A point inside a number or name ("2.0", "v. 2.0") ends none.
-_SENTENCE_END = r"(?<=[.;:!?])(?<!\bv\.)\s+|\n\s*\n"
+
+def _words(wording: str) -> str:
+    return " ".join(re.findall("[a-z0-9]+", wording.lower()))
+
+
+#: The sentence of each normalised wording.
+_KNOWN = {_words(wording): sentence for sentence, wording in SENTENCES}
+#: A known wording between two ends of lines or sentences, after a list number or letter if there is one. Its words may
+#: themselves be parted by such ends. Longer wordings come first, because a shorter one can be their beginning.
+_WORDING = r"(?md)^(?:(?:\d+|[a-z]) )?(" + "|".join(w.replace(" ", "[ \\n]") for w in sorted(_KNOWN, key=len, reverse=True)) + ")$"
 
 
 def _normal(text: Column) -> Column:
-    """Words only: lower case, with anything but letters and digits as one space, without list numbers."""
-    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), r"^(\d+|[a-z]) (?=redistributions|neither)", "")
+    """Lower-case words, parted by a line feed where a line or sentence ends and by a space elsewhere."""
+    # A point inside a number or name ("2.0") ends no sentence.
+    lines = F.regexp_replace(F.lower(text), r"[.;:!?]\s", "\n")
+    return F.trim(F.regexp_replace(F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[\n ]*", "\n"))
 
 
 def licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document that states a known licence sentence: doc_id, sentences, licences.
 
     `sentences` are identifiers in text order, repeats included, and `licences` those whose rules they
-    fulfil, sorted; the list is empty if sentences match no rule. A sentence may be wrapped over lines or
-    stand on a line of its own after an unfinished one. Documents without known sentences, such as null and
-    empty texts, give no row; rows that repeat an id and its text give one.
+    fulfil, sorted; the list is empty if sentences match no rule. A sentence may be wrapped over lines, with
+    comment marks or blank lines between them, and may follow an unfinished line. Documents without known
+    sentences, such as null and empty texts, give no row; rows that repeat an id and its text give one.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(SENTENCES, "sentence string, wording string").select(
-        "sentence", _normal(F.col("wording")).alias("words")).distinct()
-    pieces = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                         F.posexplode(F.split(text, _SENTENCE_END)).alias("at", "piece"))
-    # A piece of several lines may be one wrapped sentence, or hold a sentence as one of its lines.
-    read = F.when(F.instr("piece", "\n") > 0, F.concat(F.array("piece"), F.split("piece", "\n"))).otherwise(F.array("piece"))
-    parts = pieces.select("doc_id", "text_hash", "at", F.posexplode(read).alias("line", "part"))
-    found = (parts.select("doc_id", "text_hash", "at", "line", _normal(F.col("part")).alias("words"))
-             .join(F.broadcast(known), "words").distinct())
-    listed = found.groupBy("doc_id", "text_hash").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("at", "line", "sentence"))), lambda s: s["sentence"]).alias("sentences"))
+    known = F.create_map(*[F.lit(x) for pair in _KNOWN.items() for x in pair])
+    found = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+                        F.regexp_extract_all(_normal(F.col(text)), F.lit(_WORDING), 1).alias("found"))
+    listed = found.where(F.size("found") > 0).dropDuplicates(["doc_id", "text_hash"]).select(
+        "doc_id", F.transform("found", lambda words: known[F.translate(words, "\n", " ")]).alias("sentences"))
     sequence = F.concat(F.lit(" "), F.concat_ws("  ", "sentences"), F.lit(" "))
     matched = [F.when(sequence.like("%" + "%".join(f" {s} " for s in order) + "%"), F.lit(name)) for name, order in RULES]
     names = F.array_sort(F.array_distinct(F.array_compact(F.array(*matched))))

@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -171,6 +172,15 @@ def test_gpl_notices_give_their_licence(spark):
     assert got == {0: ["GPL-2.0-or-later"], 1: ["GPL-3.0-or-later"]}
 
 
+def test_licence_sentences_may_be_wrapped_between_comment_marks_and_unfinished_lines(spark):
+    grant, keep = (w for s, w in SENTENCES if s in ("mit-grant", "mit-keep-notice"))
+    wrapped = lambda mark, text: "".join(f"{mark} {line}\n" for line in textwrap.wrap(text, 60))
+    # Source headers made up for the test.
+    texts = [f"{m} Copyright (c) 2020 Ann\n{between}{wrapped(m, grant)}{m}\n{wrapped(m, keep)}code" for m in ("#", " *", "//") for between in ("", m + "\n")]
+    got = {r.doc_id: r.licences for r in licences(_docs(spark, [*texts, "not " + grant + " " + keep])).collect()}
+    assert got == {i: ["MIT"] if i < len(texts) else [] for i in range(len(texts) + 1)}
+
+
 def test_quality_is_learned_and_holds_on_unseen_texts(spark):
     rng = np.random.default_rng(8)
     word = lambda: "".join(rng.choice(list("aeinorst"), rng.integers(2, 8)))
