@@ -181,6 +181,30 @@ def test_licence_sentences_may_be_wrapped_between_comment_marks_and_unfinished_l
     assert got == {i: ["MIT"] if i < len(texts) else [] for i in range(len(texts) + 1)}
 
 
+def test_full_licence_texts_and_notices_of_further_licences(spark):
+    verbatim = "\n Everyone is permitted to copy and distribute verbatim copies\n of this license document, but changing it is not allowed.\n"
+    gpl = "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n" + verbatim
+    notice = ("{} is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\n"
+              "the Free Software Foundation, either version {} of the License, or\n(at your option) any later version.\n")
+    expected = {
+        # The text's own example of a notice does not make its document "or later".
+        gpl + "How to Apply\n\n  Copyright (C) <year>  <name of author>\n\n" + notice.format("This program", "General", 3): ["GPL-3.0-only"],
+        gpl + notice.format("Thing", "General", 3): ["GPL-3.0-or-later"],
+        notice.format("This library", "Lesser General", 2.1): ["LGPL-2.1-or-later"],
+        notice.format("This program", "Affero General", 3): ["AGPL-3.0-or-later"],
+        "Apache License\nVersion 2.0, January 2004\n\n2. Grant of Copyright License. Subject to the terms and conditions of\nthis License, each Contributor hereby "
+        "grants to You a perpetual,\nworldwide, non-exclusive, no-charge, royalty-free, irrevocable\ncopyright license to reproduce, prepare Derivative Works of,\n"
+        "publicly display, publicly perform, sublicense, and distribute the\nWork and such Derivative Works in Source or Object form.\n": ["Apache-2.0"],
+        "Mozilla Public License Version 2.0\n=====\n\n2.1. Grants\n\nEach Contributor hereby grants You a world-wide, royalty-free,\nnon-exclusive license:\n": ["MPL-2.0"],
+        'Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE\nPUBLIC LICENSE ("AGREEMENT"). ANY USE': ["EPL-2.0"],
+        "Released under CC0 1.0.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.\n": ["Unlicense"],
+        "// SPDX-License-Identifier: AGPL-3.0-only\n": ["AGPL-3.0-only"],
+    }
+    got = {r.doc_id: r.licences for r in licences(_docs(spark, list(expected))).collect()}
+    assert got == dict(enumerate(expected.values()))
+
+
 def test_quality_is_learned_and_holds_on_unseen_texts(spark):
     rng = np.random.default_rng(8)
     word = lambda: "".join(rng.choice(list("aeinorst"), rng.integers(2, 8)))
