@@ -1,16 +1,16 @@
 """Log-probabilities of texts under a log-bilinear neural model.
 
 The model predicts units: each of the most frequent words is one, and all other words fall into groups by
-their last bytes. A unit's log-probability is bilinear in its own vector and the mean vector of the
-`BLOCK` tokens before, normalised over all units with one matrix product per block of tokens. Within its
-group a word has the share of its smoothed count. Vectors are learned by noise-contrastive estimation in
-every partition of the training texts and averaged; counts cover all training texts.
+their last bytes. Units are dealt to classes, and a unit's probability is that of its class times its own within
+the class. Both are bilinear in a vector and the context of the token, which the tokens directly before it make
+up, and are normalised in matrix products over many tokens. Within its group a word has the share of its smoothed
+count. Vectors are learned in every partition of the training texts and averaged; counts cover all training texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,10 @@ from docshape.llm.saved import saved
 
 #: Words that are units of their own, and groups of the others.
 FREQUENT, GROUPS = 2000, 1024
-#: Length of vectors; tokens that share a context; noise units for each batch of blocks.
-SIZE, BLOCK, NOISE = 24, 32, 256
+#: Groups that share a class, with the frequent words that end like theirs.
+CLASS_GROUPS = 4
+#: Length of vectors; tokens before a token that make up its context; tokens computed at once.
+SIZE, BLOCK, BATCH = 24, 32, 8192
 #: Words whose counts every task has at hand (12 bytes each); the counts of rarer ones are joined.
 AT_HAND = 400_000
 #: Stands for the end of a text.
@@ -54,6 +56,21 @@ class Model:
     context: np.ndarray
     target: np.ndarray
     bias: np.ndarray  # log share of each unit
+    unit_class: np.ndarray | None = None  # none: units are classes of their own
+    class_target: np.ndarray | None = None
+    class_bias: np.ndarray = field(init=False)
+    members: list[np.ndarray] = field(init=False)  # units of each class
+    place: np.ndarray = field(init=False)  # of each unit among them
+
+    def __post_init__(self) -> None:
+        if self.unit_class is None:
+            self.unit_class, self.class_target = np.arange(len(self.bias)), self.target
+        n = len(self.class_target)
+        self.class_bias = np.log(np.bincount(self.unit_class, np.exp(self.bias.astype(float)), n)).astype(np.float32)
+        order, size = np.argsort(self.unit_class, kind="stable"), np.bincount(self.unit_class, minlength=n)
+        self.members = np.split(order, np.cumsum(size)[:-1])
+        self.place = np.empty(len(order), np.int64)
+        self.place[order] = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
 
     def units(self, hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
         if not len(self.words):
@@ -61,63 +78,90 @@ class Model:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, GROUPS + at, groups)
 
-    def contexts(self, units: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The block of each token, and the mean vector of the block before (none: zero) of every block."""
-        length = np.diff(first)
-        blocks = -(-length // BLOCK)
-        begin = np.cumsum(blocks) - blocks
-        inside = np.arange(len(units)) - np.repeat(first[:-1], length)
-        block = np.repeat(begin, length) + inside // BLOCK
-        starts = np.flatnonzero(inside % BLOCK == 0)
-        mean = np.add.reduceat(self.context[units], starts, axis=0) / np.diff(np.append(starts, len(units)))[:, None]
-        before = np.zeros_like(mean)
-        before[1:] = mean[:-1]
-        before[begin] = 0
-        return block, before.astype(np.float32)
+    def contexts(self, units: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Half the vector of the token before each token, and half the mean of the `before` tokens before it (none: zero)."""
+        vectors = self.context[units]
+        total = np.zeros((len(units) + 1, SIZE))
+        np.cumsum(vectors, 0, out=total[1:])
+        at = np.arange(len(units))
+        mean = (total[at] - total[at - before]) / np.maximum(before, 1)[:, None]
+        mean[1:] += vectors[:-1]
+        mean[before == 0] = 0
+        return (mean / 2).astype(np.float32)
 
     def log_probability(self, units: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token's unit given its context."""
-        block, context = self.contexts(units, first)
         result = np.empty(len(units))
-        for a in range(0, len(context), 512):
-            scores = context[a:a + 512] @ self.target.T + self.bias
-            scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-            i, j = np.searchsorted(block, [a, a + 512])
-            result[i:j] = scores[block[i:j] - a, units[i:j]]
+        for early, a, b, before in _batches(first):
+            context, unit = self.contexts(units[early:b], before)[a - early:], units[a:b]
+            scores = context @ self.class_target.T + self.class_bias
+            own = scores[np.arange(b - a), self.unit_class[unit]] - np.log(np.exp(scores).sum(1))
+            for members, rows in self.by_class(unit):
+                scores = context[rows] @ self.target[members].T + self.bias[members]
+                own[rows] += scores[np.arange(len(rows)), self.place[unit[rows]]] - np.log(np.exp(scores).sum(1))
+            result[a:b] = own
         return result
 
+    def by_class(self, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Members of each class of several units, and the positions of its tokens."""
+        classes = self.unit_class[units]
+        order = np.argsort(classes, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1):
+            members = self.members[classes[rows[0]]]
+            if len(members) > 1:
+                yield members, rows
 
-def _by_unit(units: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    """Sum of the rows of each unit."""
-    return np.stack([np.bincount(units, column, n) for column in rows.T], 1)
 
+def _batches(first: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """Runs a:b of tokens, where the tokens that their contexts need begin, and how many each token from there has before it."""
+    inside = np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
+    for a in range(0, len(inside), BATCH):
+        b, early = min(a + BATCH, len(inside)), max(a - BLOCK, 0)
+        yield early, a, b, np.minimum(np.minimum(inside[early:b], BLOCK), np.arange(b - early))
 
-def _learn(model: Model, units: np.ndarray, first: np.ndarray, rng: np.random.Generator, squares: list[np.ndarray], rate: float = 0.05) -> None:
-    """One pass of noise-contrastive estimation over some texts, by Adagrad in place.
 
-    Every block's tokens are told from noise drawn by the units' shares. The share itself is the bias, so
-    that only what the context adds is learned.
+def _descend(weights: np.ndarray, square: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray, rate: float = 0.05) -> None:
+    """One step of Adagrad in place."""
+    square[rows] += gradient * gradient
+    weights[rows] -= rate * gradient / np.sqrt(square[rows] + 1e-6)
+
+
+def _errors(scores: np.ndarray, true: np.ndarray) -> np.ndarray:
+    """Gradient of the negative log-probability of the true columns by the scores."""
+    scores = np.exp(scores)
+    scores /= scores.sum(1, keepdims=True)
+    scores[np.arange(len(true)), true] -= 1
+    return scores
+
+
+def _learn(model: Model, units: np.ndarray, first: np.ndarray, squares: list[np.ndarray]) -> None:
+    """One pass of gradient descent over some texts, in place.
+
+    The shares are the biases, so that only what the context adds is learned.
     """
-    block, before = model.contexts(units, first)
-    starts = np.searchsorted(block, np.arange(len(before) + 1))
-    edges = np.cumsum(np.exp(model.bias.astype(float)))
-    for a in range(0, len(before), 256):
-        b = min(a + 256, len(before))
-        context, row, unit = before[a:b], block[starts[a]:starts[b]] - a, units[starts[a]:starts[b]]
-        noise = np.minimum(np.searchsorted(edges, rng.random(NOISE) * edges[-1]), len(edges) - 1)
-        # As many noise tokens as true ones: each draw counts for BLOCK / NOISE tokens of a block.
-        true = 1 / (1 + np.exp(-np.einsum("ij,ij->i", context[row], model.target[unit]))) - 1
-        false = BLOCK / NOISE / (1 + np.exp(-context @ model.target[noise].T))
-        to_context = np.add.reduceat(true[:, None] * model.target[unit], starts[a:b] - starts[a], axis=0) + false @ model.target[noise]
-        to_target = _by_unit(np.append(unit, noise), np.concatenate([true[:, None] * context[row], false.T @ context]), len(edges))
-        # A context is the mean over the block before, whose tokens share its gradient; first blocks have none.
-        to_context[~context.any(1)] = 0
-        earlier = slice(starts[max(a - 1, 0)], starts[b - 1])
-        length = np.diff(starts)[block[earlier], None]
-        to_before = _by_unit(units[earlier], to_context[block[earlier] + 1 - a] / length, len(edges))
-        for weights, gradient, square in ((model.target, to_target, squares[0]), (model.context, to_before, squares[1])):
-            square += gradient * gradient
-            weights -= (rate * gradient / np.sqrt(square + 1e-6)).astype(np.float32)
+    for early, a, b, before in _batches(first):
+        context, unit = model.contexts(units[early:b], before)[a - early:], units[a:b]
+        errors = _errors(context @ model.class_target.T + model.class_bias, model.unit_class[unit])
+        to_context = np.zeros((b - early + 1, SIZE), np.float32)
+        own = errors @ model.class_target
+        _descend(model.class_target, squares[0], slice(None), errors.T @ context)
+        for members, rows in model.by_class(unit):
+            target = model.target[members]
+            errors = _errors(context[rows] @ target.T + model.bias[members], model.place[unit[rows]])
+            own[rows] += errors @ target
+            _descend(model.target, squares[1], members, errors.T @ context[rows])
+        # Every token takes its part in the contexts of the tokens after it.
+        to_context[a - early:-1] = own / 2
+        to_context[:-1][before == 0] = 0
+        total = np.zeros((b - early + 1, SIZE))
+        np.cumsum(to_context[:-1] / np.maximum(before, 1)[:, None], 0, out=total[1:])
+        at = np.arange(b - early)
+        ends = np.append(np.flatnonzero(before == 0)[1:], b - early)
+        end = np.minimum(at + BLOCK + 1, ends[np.searchsorted(ends, at, "right")])
+        to_vector = total[end] - total[at + 1] + to_context[1:]
+        order = np.argsort(units[early:b], kind="stable")
+        seen, starts = np.unique(units[early:b][order], return_index=True)
+        _descend(model.context, squares[2], seen, np.add.reduceat(to_vector[order], starts, axis=0))
 
 
 def _count(texts: DataFrame) -> DataFrame:
@@ -138,23 +182,25 @@ def _train(texts: DataFrame, model: Model) -> Model:
     """The mean of the models that each partition of the texts learns from the same start."""
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Model(model.words, model.context.copy(), model.target.copy(), model.bias)
-        rng, squares, seen = np.random.default_rng(1), [np.zeros(model.target.shape) for _ in range(2)], 0
+        own = replace(model, context=model.context.copy(), target=model.target.copy(), class_target=model.class_target.copy())
+        squares, seen = [np.zeros(w.shape, np.float32) for w in (own.class_target, own.target, own.context)], 0
         for batch in batches:
             for hashes, groups, first in _tokens(batch.column(0)):
-                _learn(own, own.units(hashes, groups), first, rng, squares)
+                _learn(own, own.units(hashes, groups), first, squares)
                 seen += len(hashes)
         if seen:
-            weights = pa.FixedSizeListArray.from_arrays(np.hstack([own.context, own.target]).ravel().astype(float), 2 * SIZE)
-            yield pa.record_batch([pa.array(np.arange(len(model.bias))), weights.cast(pa.list_(pa.float64())),
-                                   pa.array(np.full(len(model.bias), float(seen)))], ["unit", "weights", "seen"])
-
-    rows = texts.select("text").mapInArrow(learned, "unit long, weights array<double>, seen double")
-    mean = [(F.sum(F.col("weights")[i] * F.col("seen")) / F.sum("seen")).alias(f"w{i}") for i in range(2 * SIZE)]
-    table = rows.groupBy("unit").agg(*mean).orderBy("unit").toPandas().to_numpy(np.float32)[:, 1:]
+            table = np.vstack([own.context, own.target, own.class_target])
+            weights = pa.FixedSizeListArray.from_arrays(table.ravel().astype(float), SIZE)
+            yield pa.record_batch([pa.array(np.arange(len(table))), weights.cast(pa.list_(pa.float64())),
+                                   pa.array(np.full(len(table), float(seen)))], ["row", "weights", "seen"])
+
+    rows = texts.select("text").mapInArrow(learned, "row long, weights array<double>, seen double")
+    mean = [(F.sum(F.col("weights")[i] * F.col("seen")) / F.sum("seen")).alias(f"w{i}") for i in range(SIZE)]
+    table = rows.groupBy("row").agg(*mean).orderBy("row").toPandas().to_numpy(np.float32)[:, 1:]
     if not len(table):
         return model
-    return Model(model.words, np.ascontiguousarray(table[:, :SIZE]), np.ascontiguousarray(table[:, SIZE:]), model.bias)
+    context, target, class_target = np.split(np.ascontiguousarray(table), [len(model.bias), 2 * len(model.bias)])
+    return replace(model, context=context, target=target, class_target=class_target)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -178,9 +224,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     own = hand["word_group"].to_numpy(np.int64)[:FREQUENT]
     room = tokens - np.bincount(own, n[:FREQUENT], GROUPS) + 0.5 * (kinds - np.bincount(own, minlength=GROUPS) + 1)
     share = np.concatenate([room, n[:FREQUENT][words]])
-    rng = np.random.default_rng(7)
-    start = [rng.normal(0, 0.3, (len(share), SIZE)).astype(np.float32) for _ in range(2)]
-    model = _train(training, Model(hashes[:FREQUENT][words], *start, np.log(share / share.sum()).astype(np.float32)))
+    start = np.random.default_rng(7).normal(0, 0.3, (len(share), SIZE)).astype(np.float32)
+    classes = np.concatenate([np.arange(GROUPS), own[words]]) // CLASS_GROUPS
+    model = _train(training, Model(hashes[:FREQUENT][words], start, np.zeros_like(start), np.log(share / share.sum()).astype(np.float32),
+                                   classes, np.zeros((GROUPS // CLASS_GROUPS, SIZE), np.float32)))
 
     order = np.argsort(hashes)
     shared = docs.sparkSession.sparkContext.broadcast((model, hashes[order], n[order], np.log10(room)))

@@ -251,6 +251,24 @@ def test_language_model_is_normalised():
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_language_model_is_normalised_over_classes_after_few_words():
+    rng = np.random.default_rng(3)
+    weights = [rng.normal(size=(n, language_model.SIZE)).astype(np.float32) for n in (50, 50, 7)]
+    model = language_model.Model(np.zeros(0, np.uint64), *weights[:2], np.log(np.full(50, 0.02, np.float32)), np.arange(50) % 7, weights[2])
+    chances = [[np.exp(model.log_probability(np.array([*before, u]), np.array([0, len(before) + 1]))[-1]) for u in range(50)] for before in ([], [3], [3, 4], [4, 3])]
+    assert np.sum(chances, axis=1) == pytest.approx(1, abs=1e-4)
+    assert min(np.abs(np.subtract(a, b)).max() for i, a in enumerate(chances) for b in chances[:i]) > 1e-3
+
+
+def test_language_model_uses_the_words_before_in_short_texts(spark):
+    rng = np.random.default_rng(4)
+    # Made-up texts of eight words, all of one of ten kinds that the first word shows.
+    texts = [" ".join(f"{'abcdefghij'[i % 10]}{n}x" for n in rng.integers(0, 5, 8)) for i in range(60_000)]
+    docs = _docs(spark, texts)
+    rows = language_model.score_texts(docs.where("doc_id >= 59000"), docs.where("doc_id < 59000")).collect()
+    assert np.mean([r.score - r.base_score for r in rows]) > 1
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     trees = main_text.train_extractor(200)
     # Pages made up for the test.
