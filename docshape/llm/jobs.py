@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from docshape.llm import decontamination, language_model, quality
 from docshape.llm.bpe_codec import ByteBpe, read_ranks
+from docshape.llm.divergence import source_divergence
 from docshape.llm.licences import licences
 from docshape.llm.main_text import main_text, train_extractor
 from docshape.llm.near_duplicates import near_duplicates
 from docshape.llm.neighbours import nearest_neighbours
+from docshape.llm.ngram_join import similar_documents
+from docshape.llm.resampling import resample
 from docshape.llm.sharding import assign_shards
 from docshape.llm.shipping import ship_package
 from docshape.llm.token_counts import token_counts
@@ -102,3 +105,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth one."""
     return nearest_neighbours(_table(spark, root, "embeddings").select("vec_id", "embedding"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source off."""
+    return source_divergence(_table(spark, root, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble the benchmark's."""
+    return resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word sequences."""
+    return similar_documents(_table(spark, root, "documents"))

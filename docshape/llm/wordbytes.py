@@ -7,6 +7,7 @@ the working arrays stay small whatever the batch size; one text longer than that
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -116,3 +117,29 @@ def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     for i in range(n):
         total += hashes[i : len(hashes) - n + 1 + i] * _PLACE[i]
     return mix(total)
+
+
+#: Step of CRC-32 (reflected polynomial EDB88320) for each byte value.
+_CRC = np.arange(256, dtype=np.uint32)
+for _ in range(8):
+    _CRC = np.where(_CRC & 1, _CRC >> 1 ^ np.uint32(0xEDB88320), _CRC >> 1)
+#: Byte ranges up to this length are taken together, a byte of each at a time.
+_SHORT = 64
+
+
+def crc32(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Unsigned CRC-32 of each byte range."""
+    length = end - start
+    order = np.argsort(-np.minimum(length, _SHORT + 1), kind="stable")
+    at, size = start[order], length[order]
+    state = np.full(len(order), 0xFFFFFFFF, np.uint32)
+    active = np.searchsorted(-size, -np.arange(1, _SHORT + 1), "right")
+    for i, n in enumerate(active.tolist()):
+        if not n:
+            break
+        state[:n] = _CRC[(state[:n] ^ data[at[:n] + i]) & 0xFF] ^ state[:n] >> 8
+    result = np.empty(len(order), np.uint32)
+    result[order] = ~state
+    for i in np.flatnonzero(length > _SHORT).tolist():
+        result[i] = zlib.crc32(data[start[i] : end[i]])
+    return result
