@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from docshape.llm.saved import saved
 
-#: A node with more than this part of all links is a hub. There are at most twice as many hubs, so that a
-#: broadcast of them stays small.
-HUB_PART = 5_000
-
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For links (a, b) of any ordered type, the smallest node that each linked node reaches, as (node, root).
@@ -18,15 +14,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     Links may repeat and run either way; those with a null or of a node to itself are left out. Every
     round hangs the larger neighbours of each node, then its smaller ones, below its smallest neighbour.
     The number of links never grows, and the rounds (about the logarithm of the longest path) end when
-    nothing changes. Each round is saved, so a lost executor costs one round at most. The links of a hub
-    meet its smallest neighbour where they are, so no task gets them all.
+    nothing changes. Each round is saved, so a lost executor costs one round at most.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = saved(edges, "components")
     before, state = None, _state(edges)
     while state != before:
         before = state
-        edges = saved(_smaller(_larger(edges, state[0]), state[0]).distinct(), "components")
+        edges = saved(_smaller(saved(_larger(edges), "components")).distinct(), "components")
         state = _state(edges)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
 
@@ -35,19 +30,21 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
-def _with_lowest(edges: DataFrame, links: int) -> tuple[DataFrame, DataFrame]:
-    """The edges with the smallest neighbour `low` of their first node, and those neighbours."""
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("degree"))
-    hubs = F.broadcast(lowest.where(F.col("degree") > links / HUB_PART).select("a", "low"))
-    rest = edges.join(hubs, "a", "left_anti").join(lowest.select("a", "low"), "a")
-    return edges.join(hubs, "a").union(rest), lowest.select("a", "low")
+def _lowest(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour `low` of each node that has smaller ones.
+
+    It is saved, so that a join with it is between two plain tables: only then does Spark split the many links of
+    one node over tasks.
+    """
+    return saved(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")), "components").hint("merge")
 
 
-def _larger(edges: DataFrame, links: int) -> DataFrame:
-    found, _ = _with_lowest(edges.union(edges.select("b", "a")), links)
-    return found.where("b > a").select(F.col("b").alias("a"), F.least("low", "a").alias("b"))
+def _larger(edges: DataFrame) -> DataFrame:
+    lowest = _lowest(edges)
+    return edges.join(lowest, edges.b == lowest.node, "left").select("a", F.coalesce("low", "b").alias("b"))
 
 
-def _smaller(edges: DataFrame, links: int) -> DataFrame:
-    found, lowest = _with_lowest(edges, links)
-    return found.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(lowest)
+def _smaller(edges: DataFrame) -> DataFrame:
+    lowest = _lowest(edges)
+    moved = edges.join(lowest, edges.a == lowest.node).where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.union(lowest.select("node", "low"))
