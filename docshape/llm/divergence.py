@@ -26,6 +26,8 @@ SCALE = 1_000_000_000
 FILTER_BITS = 24
 #: Terms times sources that a task compares at once.
 CELLS = 1 << 20
+#: Counts of chunks that a task gathers before it adds them up.
+MERGED = 300_000
 
 
 def _chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, wordbytes.Words, np.ndarray, np.ndarray]]:
@@ -43,6 +45,13 @@ def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pieces.take(pa.array(np.arange(len(start)) * 2)).cast(pa.binary()).cast(pa.string())
 
 
+def _merged(parts: list[pa.Table]) -> pa.Table:
+    """Counts added up for each chunk of a group."""
+    none = pa.table({"group": pa.array([], pa.int64()), "chunk": pa.array([], pa.string()), "docs": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+    whole = pa.concat_tables([none, *parts]).group_by(["group", "chunk"]).aggregate([("docs", "sum"), ("n", "sum")])
+    return whole.select(["group", "chunk", "docs_sum", "n_sum"]).rename_columns(["group", "chunk", "docs", "n"]).combine_chunks()
+
+
 def _count_chunks(docs: DataFrame) -> DataFrame:
     """(lang, source, chunk, docs, n): documents that hold each chunk, and its occurrences."""
 
@@ -51,9 +60,9 @@ def _count_chunks(docs: DataFrame) -> DataFrame:
             names = pa.table({"lang": batch.column("lang"), "source": batch.column("source"), "row": np.arange(batch.num_rows)})
             groups = names.group_by(["lang", "source"]).aggregate([("row", "list")])
             group = np.empty(batch.num_rows, np.int64)
-            rows = groups.column("row_list").combine_chunks()
-            group[rows.flatten().to_numpy()] = np.repeat(np.arange(len(rows)), np.diff(rows.offsets.to_numpy()))
-            parts = []
+            members = groups.column("row_list").combine_chunks()
+            group[members.flatten().to_numpy()] = np.repeat(np.arange(len(members)), np.diff(members.offsets.to_numpy()))
+            merged, parts, rows = _merged([]), [], 0
             for at, data, found, hashes, text in _chunks(batch.column("text")):
                 own = group[at + text]
                 order = np.lexsort((text, own, hashes))
@@ -69,11 +78,13 @@ def _count_chunks(docs: DataFrame) -> DataFrame:
                     parts.append(pa.table({
                         "group": own[starts][back], "chunk": _strings(data, found.start[first], found.end[first]),
                         "docs": np.add.reduceat(other.astype(np.int64), starts)[back], "n": np.diff(np.append(starts, len(order)))[back]}))
-            if parts:
-                whole = pa.concat_tables(parts).group_by(["group", "chunk"]).aggregate([("docs", "sum"), ("n", "sum")])
+                    rows += len(starts)
+                if rows > max(MERGED, merged.num_rows):
+                    merged, parts, rows = _merged([merged, *parts]), [], 0
+            for whole in _merged([merged, *parts]).to_batches(max_chunksize=50_000):
                 of = groups.take(whole.column("group"))
-                yield from pa.table({"lang": of.column("lang"), "source": of.column("source"), "chunk": whole.column("chunk"),
-                                     "docs": whole.column("docs_sum"), "n": whole.column("n_sum")}).combine_chunks().to_batches()
+                yield pa.record_batch([*(of.column(c).combine_chunks() for c in ("lang", "source")), *(whole.column(c) for c in ("chunk", "docs", "n"))],
+                                      ["lang", "source", "chunk", "docs", "n"])
 
     found = docs.select("lang", "source", "text").mapInArrow(counted, "lang string, source string, chunk string, docs long, n long")
     return saved(found.groupBy("lang", "source", "chunk").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")), "divergence")
