@@ -1,8 +1,9 @@
 """How far the sources of each language differ in the terms they use.
 
-White space never lies within a term, so texts are first counted by the chunks between it. Each distinct chunk is
-split into terms once, and the terms are joined back to the counts. A term that several chunks hold can occur in
-fewer documents than they do together: where that decides whether the term is kept, its documents are counted.
+White space never lies within a term, so texts are first counted by the chunks between it. Most chunks are one term
+with marks around it. Each distinct one of the others is split into terms once, and these are joined back to the counts.
+A term that several chunks hold can occur in fewer documents than they do together: where that decides whether the
+term is kept, its documents are counted.
 Sources are compared on whole numbers (shares in billionths), so results don't depend on the order of sums.
 """
 
@@ -26,16 +27,26 @@ SCALE = 1_000_000_000
 FILTER_BITS = 24
 #: Terms times sources that a task compares at once.
 CELLS = 1 << 20
-#: Counts of chunks that a task gathers before it adds them up.
-MERGED = 300_000
+#: Counts that a task gathers before it adds them up, and rows that it sends at once.
+GATHERED, ROWS = 600_000, 50_000
+#: Bytes of letters in lower case and of characters beyond ASCII.
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
-def _chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, wordbytes.Words, np.ndarray, np.ndarray]]:
-    """For a block of texts: index of the first, bytes, chunks, and hash and text of each chunk."""
+def _chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, tuple, np.ndarray, np.ndarray, np.ndarray]]:
+    """For a block of texts: index of the first, bytes, and for each chunk its range, hash, text and whether it is one term.
+
+    Chunks reach from their first letter to their last; those without letters are left out.
+    """
     for at, data, offsets in wordbytes.blocks(column):
         data = wordbytes.lower(data)
-        found = wordbytes.find(data, offsets, wordbytes.NOT_BLANK)
-        yield at, data, found, wordbytes.word_hashes(data, found), np.repeat(np.arange(len(offsets) - 1), np.diff(found.first))
+        found, terms = wordbytes.find(data, offsets, wordbytes.NOT_BLANK), wordbytes.find(data, offsets, LETTERS)
+        first, last = np.searchsorted(terms.start, found.start), np.searchsorted(terms.start, found.end) - 1
+        some = first <= last
+        text = np.repeat(np.arange(len(offsets) - 1), np.diff(found.first))[some]
+        words = wordbytes.Words(terms.start[first[some]], terms.end[last[some]], found.first)
+        yield at, data, (words.start, words.end), wordbytes.word_hashes(data, words), text, (first == last)[some]
 
 
 def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
@@ -45,55 +56,79 @@ def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pieces.take(pa.array(np.arange(len(start)) * 2)).cast(pa.binary()).cast(pa.string())
 
 
-def _merged(parts: list[pa.Table]) -> pa.Table:
-    """Counts added up for each chunk of a group."""
-    none = pa.table({"group": pa.array([], pa.int64()), "chunk": pa.array([], pa.string()), "docs": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-    whole = pa.concat_tables([none, *parts]).group_by(["group", "chunk"]).aggregate([("docs", "sum"), ("n", "sum")])
-    return whole.select(["group", "chunk", "docs_sum", "n_sum"]).rename_columns(["group", "chunk", "docs", "n"]).combine_chunks()
+def _runs(*sorted_keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    new = np.ones(len(sorted_keys[0]), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in sorted_keys])
+    return np.flatnonzero(new)
+
+
+def _added_up(groups: pa.Table, parts: list[tuple], strings: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+    """Counts of several blocks of texts, added up for each chunk of a source."""
+    hashes, own, plain, held, n = (np.concatenate(c) for c in zip(*parts))
+    order = np.lexsort((own, hashes))
+    begin = _runs(hashes[order], own[order])
+    first = order[begin]
+    held, n = (np.add.reduceat(c[order].astype(np.int64), begin) for c in (held, n))
+    chunks = pa.chunked_array(strings)
+    for some in (slice(i, i + ROWS) for i in range(0, len(first), ROWS)):
+        of = groups.take(pa.array(own[first[some]]))
+        yield pa.record_batch([of.column("lang").combine_chunks(), of.column("source").combine_chunks(), chunks.take(pa.array(first[some])).combine_chunks(),
+                               pa.array(plain[first[some]]), pa.array(held[some]), pa.array(n[some])], ["lang", "source", "chunk", "plain", "docs", "n"])
+
 
+def _count_chunks(docs: DataFrame, least_docs: int) -> DataFrame:
+    """(kind, lang, source, chunk, docs, n, lang_docs): for each source, documents that hold a chunk and its occurrences.
 
-def _count_chunks(docs: DataFrame) -> DataFrame:
-    """(lang, source, chunk, docs, n): documents that hold each chunk, and its occurrences."""
+    lang_docs counts the documents of all sources of the language. The kind is `frequent` or `rare` for a chunk that is one
+    term, by `least_docs`, and else `mixed`; each kind has files of its own.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = pa.table({"lang": batch.column("lang"), "source": batch.column("source"), "row": np.arange(batch.num_rows)})
             groups = names.group_by(["lang", "source"]).aggregate([("row", "list")])
-            group = np.empty(batch.num_rows, np.int64)
+            group = np.empty(batch.num_rows, np.int32)
             members = groups.column("row_list").combine_chunks()
             group[members.flatten().to_numpy()] = np.repeat(np.arange(len(members)), np.diff(members.offsets.to_numpy()))
-            merged, parts, rows = _merged([]), [], 0
-            for at, data, found, hashes, text in _chunks(batch.column("text")):
+            parts, strings, gathered = [], [], 0
+            for at, data, (start, end), hashes, text, plain in _chunks(batch.column("text")):
                 own = group[at + text]
-                order = np.lexsort((text, own, hashes))
+                # The sort is stable, so that the texts of a chunk stay in order.
+                order = np.lexsort((own, hashes))
                 hashes, own, text = hashes[order], own[order], text[order]
-                new = np.ones(len(order), bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (own[1:] != own[:-1])
-                other = new.copy()
-                other[1:] |= text[1:] != text[:-1]
-                starts = np.flatnonzero(new)
-                if len(starts):
-                    first = np.sort(order[starts])
-                    back = np.argsort(order[starts])
-                    parts.append(pa.table({
-                        "group": own[starts][back], "chunk": _strings(data, found.start[first], found.end[first]),
-                        "docs": np.add.reduceat(other.astype(np.int64), starts)[back], "n": np.diff(np.append(starts, len(order)))[back]}))
-                    rows += len(starts)
-                if rows > max(MERGED, merged.num_rows):
-                    merged, parts, rows = _merged([merged, *parts]), [], 0
-            for whole in _merged([merged, *parts]).to_batches(max_chunksize=50_000):
-                of = groups.take(whole.column("group"))
-                yield pa.record_batch([*(of.column(c).combine_chunks() for c in ("lang", "source")), *(whole.column(c) for c in ("chunk", "docs", "n"))],
-                                      ["lang", "source", "chunk", "docs", "n"])
-
-    found = docs.select("lang", "source", "text").mapInArrow(counted, "lang string, source string, chunk string, docs long, n long")
-    return saved(found.groupBy("lang", "source", "chunk").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")), "divergence")
+                begin = _runs(hashes, own)
+                if len(begin):
+                    other = np.zeros(len(order), np.int32)
+                    other[_runs(hashes, own, text)] = 1
+                    back = np.argsort(order[begin])
+                    first = order[begin][back]
+                    strings.append(_strings(data, start[first], end[first]))
+                    parts.append((hashes[begin][back], own[begin][back], plain[first], np.add.reduceat(other, begin)[back],
+                                  np.diff(np.append(begin, len(order)))[back].astype(np.int32)))
+                    gathered += len(begin)
+                if gathered >= GATHERED:
+                    yield from _added_up(groups, parts, strings)
+                    parts, strings, gathered = [], [], 0
+            if parts:
+                yield from _added_up(groups, parts, strings)
+
+    found = docs.select("lang", "source", "text").mapInArrow(counted, "lang string, source string, chunk string, plain boolean, docs long, n long")
+    # Tasks have added up their documents, so a frequent chunk has few rows; one exchange serves both sums.
+    found = found.repartition("lang", "chunk").groupBy("lang", "source", "chunk", "plain").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    found = found.withColumn("lang_docs", F.sum("docs").over(Window.partitionBy("lang", "chunk")))
+    kind = F.when(~F.col("plain"), "mixed").when(F.col("lang_docs") >= least_docs, "frequent").otherwise("rare")
+    return saved(found.withColumn("kind", kind).drop("plain"), "divergence", "kind")
 
 
 def _documents_with(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     """(lang, term, docs) for the terms of some chunks (lang, chunk, term)."""
-    cell = F.crc32(F.col("chunk").cast("binary")) % (1 << FILTER_BITS)
-    words = (chunks.select(cell.alias("cell")).distinct().groupBy(F.floor(F.col("cell") / 32).alias("at"))
+
+    @F.arrow_udf("int")
+    def cell(chunk: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0, np.int32), *(_cells(hashes) for _, _, _, hashes, _, _ in _chunks(chunk))]))
+
+    words = (chunks.select("chunk").distinct().select(cell("chunk").alias("cell")).distinct().groupBy(F.floor(F.col("cell") / 32).alias("at"))
              .agg(F.sum(F.pow(F.lit(2), F.col("cell") % 32)).cast("long").alias("bits")).toPandas())
     known = np.zeros(1 << FILTER_BITS - 5, np.uint32)
     known[words["at"]] = words["bits"]
@@ -102,10 +137,10 @@ def _documents_with(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         document = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for at, data, found, _, text in _chunks(batch.column("text")):
-                cell = wordbytes.crc32(data, found.start, found.end) % (1 << FILTER_BITS)
-                some = np.flatnonzero(shared.value[cell >> 5] >> (cell & 31) & 1)
-                yield pa.record_batch([batch.column("lang").take(pa.array(at + text[some])), _strings(data, found.start[some], found.end[some]),
+            for at, data, (start, end), hashes, text, _ in _chunks(batch.column("text")):
+                cells = _cells(hashes)
+                some = np.flatnonzero(shared.value[cells >> 5] >> (cells & 31).astype(np.uint32) & 1)
+                yield pa.record_batch([batch.column("lang").take(pa.array(at + text[some])), _strings(data, start[some], end[some]),
                                        pa.array(document + at + text[some])], ["lang", "chunk", "document"])
             document += batch.num_rows
 
@@ -113,6 +148,10 @@ def _documents_with(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     return rows.join(chunks, ["lang", "chunk"]).select("lang", "term", "document").distinct().groupBy("lang", "term").agg(F.count("*").alias("docs"))
 
 
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int32)
+
+
 def _share(n: str, total: str, kept: str) -> Column:
     """Smoothed share of a count in billionths, rounded down, plus one; decimals hold every step."""
     return F.expr(f"1 + cast({SCALE} as decimal(10,0)) * cast({n} + 2 as decimal(20,0)) div cast({total} + 2 * greatest({kept}, 1) as decimal(20,0))")
@@ -174,20 +213,27 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10) -> D
     source that occurs is compared, also one without any term. Rows that repeat a document are documents of their own.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    chunks = _count_chunks(docs)
-    terms = chunks.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(f"({TERM})"), 1)).alias("term"))
-    found = chunks.join(saved(terms, "divergence"), "chunk").groupBy("lang", "source", "term").agg(
-        F.sum("n").alias("n"), F.max("docs").alias("least"), F.sum("docs").alias("most"))
-    found = saved(found, "divergence")
-
-    # The documents of a term are as many as its commonest chunk's at least, and as all of its chunks' at most.
-    bounds = found.groupBy("lang", "term").agg(F.sum("least").alias("least"), F.sum("most").alias("most")).where(F.col("most") >= least_docs)
-    open_ = bounds.where(F.col("least") < least_docs).select("lang", "term")
-    held = saved(chunks.select("lang", "chunk").distinct().join(terms.distinct(), "chunk").join(open_, ["lang", "term"]), "divergence")
-    counted = _documents_with(docs, held).where(F.col("docs") >= least_docs)
-    kept = saved(bounds.where(F.col("least") >= least_docs).select("lang", "term").union(counted.select("lang", "term")), "divergence")
-
-    counts = found.select("lang", "source", "term", "n").join(kept, ["lang", "term"])
+    chunks = _count_chunks(docs, least_docs)
+    frequent, rare = (chunks.where(F.col("kind") == k).withColumnRenamed("chunk", "term") for k in ("frequent", "rare"))
+    mixed = chunks.where("kind = 'mixed'")
+    terms = mixed.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(f"({TERM})"), 1)).alias("term"))
+    mixed = saved(mixed.join(terms, "chunk"), "divergence")
+
+    # A term's documents are as many as its plain chunk's at least, and as all of its chunks' at most.
+    sure = saved(frequent.select("lang", "term").distinct(), "divergence")
+    open_ = (mixed.groupBy("lang", "term").agg(F.sum("docs").alias("more")).join(sure, ["lang", "term"], "left_anti")
+             .join(rare.select("lang", "term", "lang_docs"), ["lang", "term"], "left").distinct().where(F.col("more") + F.coalesce("lang_docs", F.lit(0)) >= least_docs).select("lang", "term"))
+    open_ = saved(open_, "divergence")
+    held = mixed.select("lang", "chunk", "term").distinct().join(open_, ["lang", "term"]).union(open_.select("lang", "term", "term"))
+    counted = _documents_with(docs, saved(held.select("lang", "chunk", "term"), "divergence")).where(F.col("docs") >= least_docs).select("lang", "term")
+    counted = saved(counted, "divergence")
+    kept = saved(sure.union(counted), "divergence")
+
+    # Frequent plain terms need no look-up.
+    columns = ["lang", "source", "term", "n"]
+    others = rare.select(columns).join(counted, ["lang", "term"]).union(mixed.select("lang", "term", "source", "n").join(kept, ["lang", "term"]))
+    counts = frequent.select(columns).union(others.select(columns))
+    counts = saved(counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "divergence")
     sizes = kept.groupBy("lang").agg(F.count("*").alias("kept"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = (docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
