@@ -249,6 +249,37 @@ def settled_stats(events: DataFrame, stable_polls: int = 2) -> DataFrame:
                            chosen["storageSize"].alias("storageSize"), chosen["indexSize"].alias("indexSize"))
 
 
+def agent_runs(events: DataFrame) -> DataFrame:
+    """One row per run, assembled from its events in any order: start, end and outcome, tool use and text.
+
+    A run without an end is ``running``, which marks a stuck one once the feed has ended.  The case is that of the
+    sessions of the agent that started or finished the run.  ``events`` holds each delivered line once."""
+    part = {name: F.get_json_object("payload", f"$.{name}") for name in ("run_id", "agent_id", "status", "tool", "text")}
+    ev = events.select("type", "ts", "case", *[c.alias(n) for n, c in part.items()])
+    bounds = F.col("type").isin("run_started", "run_finished")
+    runs = ev.filter(F.col("run_id").isNotNull()).groupBy("run_id").agg(
+        F.min(F.when(F.col("type") == "run_started", F.col("ts"))).alias("started_at"),
+        F.max(F.when(F.col("type") == "run_finished", F.struct("ts", "status"))).alias("end"),
+        F.min(F.when(bounds, F.col("agent_id"))).alias("agent_id"),
+        F.count_if(F.col("type") == "tool_activity").alias("tool_calls"),
+        F.array_sort(F.collect_set(F.when(F.col("type") == "tool_activity", F.col("tool")))).alias("tools"),
+        F.coalesce(F.sum(F.when(F.col("type") == "assistant_text", F.char_length("text"))), F.lit(0)).alias("text_chars"))
+    sessions = ev.filter(F.col("type") == "session_started").groupBy("agent_id").agg(F.min("case").alias("case"))
+    micros = F.unix_micros("end.ts") - F.unix_micros("started_at")
+    return runs.join(sessions, "agent_id", "left").select(
+        "run_id", "case", "agent_id", "started_at", F.col("end.ts").alias("finished_at"),
+        F.when(F.col("end").isNull(), F.lit("running")).otherwise(F.col("end.status")).alias("status"),
+        (micros / 1_000_000).alias("seconds"), "tool_calls", "tools", "text_chars")
+
+
+def latest_approvals(events: DataFrame) -> DataFrame:
+    """(case, approval_status): the lower-cased status of each case's approval event with the latest ts, ties to the
+    greatest status."""
+    ev = events.filter((F.col("type") == "approval_changed") & F.col("case").isNotNull())
+    newest = F.max(F.struct("ts", F.get_json_object("payload", "$.status").alias("status")))
+    return ev.groupBy("case").agg(F.lower(newest["status"]).alias("approval_status"))
+
+
 def events_per_type_window(events: DataFrame, late_after_seconds: int = 60) -> DataFrame:
     """Counts per type in whole UTC hours of event time; ``late`` counts rows that arrived more
     than ``late_after_seconds`` after their ts.  A late event still counts in its own hour."""
@@ -266,17 +297,17 @@ def stage_progress(events: DataFrame, steps: list[str] | None = None) -> DataFra
     """Per case and pipeline step: ``done`` when a step event reported ok, ``active`` for the first
     step not done, ``pending`` after it; a later step can be done early.  Step events carry no case,
     so each is assigned to the case of the latest earlier event that names one (an as-of lookup on
-    arrival time)."""
+    arrival time; of events that arrived together, the one with the greatest id counts)."""
     steps = steps or PIPELINE_STEPS
     step_ev = events.filter(F.col("type") == "pipeline_step").select(
         "received_at", "id", F.get_json_object("payload", "$.step").alias("step"),
         F.get_json_object("payload", "$.status").alias("status"))
-    cased = events.filter(F.col("case").isNotNull()).select("received_at", "case")
-    labelled = asof_latest(step_ev, cased, "received_at", "received_at", ["case"], "_c").select(
-        F.col("_c.case").alias("case"), "step", "status", "received_at").filter(F.col("case").isNotNull())
+    cased = events.filter(F.col("case").isNotNull()).select("received_at", "id", "case")
+    labelled = asof_latest(step_ev, cased, "received_at", "received_at", ["case"], "_c", ties=["id"]).select(
+        F.col("_c.case").alias("case"), "step", "status", "received_at", "id").filter(F.col("case").isNotNull())
     per = labelled.groupBy("case", "step").agg(
         F.bool_or(F.col("status") == "ok").alias("_done"),
-        F.max_by("status", "received_at").alias("last_status"))
+        F.max_by("status", F.struct("received_at", "id")).alias("last_status"))
     grid = labelled.select("case").distinct().select(
         "case", F.posexplode(F.array(*[F.lit(x) for x in steps])).alias("position", "step"))
     grid = grid.withColumn("position", (F.col("position") + 1).cast("int"))

@@ -7,7 +7,7 @@ cases at once, grouped by ``case_name``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshape.functions.jsonv import as_long, as_map, as_text, is_integer, is_number, is_object, vget
@@ -148,22 +148,35 @@ def production_document_count(spark: SparkSession, root: str) -> DataFrame:
         F.when(use_explicit, F.lit("explicit")).otherwise(F.lit("summed")).alias("source"))
 
 
+def sizing_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """(case_name, v) of every sizing-inputs file that is a JSON object."""
+    files = case_files(spark, root, "sizing_inputs")
+    return files.select("case_name", F.try_parse_json("content").alias("v")).filter(is_object(F.col("v")))
+
+
+def case_collections(spark: SparkSession, root: str) -> DataFrame:
+    """(case_name, collection, anchor_table, disposition) of every collection in the sizing inputs."""
+    colls = sizing_inputs(spark, root).select("case_name", F.explode(as_map(vget(F.col("v"), "$.collections"))).alias("collection", "c"))
+    return colls.select("case_name", "collection", F.try_variant_get("c", "$.anchorTable", "string").alias("anchor_table"),
+                        F.try_variant_get("c", "$.disposition", "string").alias("disposition"))
+
+
 def case_model(spark: SparkSession, root: str) -> DataFrame:
     """Each table of a case's model with its collection and disposition, from the sizing inputs:
     anchors and separate collections by their anchor table, embedded tables by their host."""
-    files = case_files(spark, root, "sizing_inputs")
-    v = F.try_parse_json("content")
-    parsed = files.select("case_name", v.alias("v")).filter(is_object(F.col("v")))
-    colls = parsed.select("case_name", F.explode(as_map(vget(F.col("v"), "$.collections"))).alias("collection", "c"))
-    anchors = colls.select(
-        "case_name", F.try_variant_get("c", "$.anchorTable", "string").alias("table_name"), "collection",
-        F.try_variant_get("c", "$.disposition", "string").alias("disposition"),
+    anchors = case_collections(spark, root).select(
+        "case_name", F.col("anchor_table").alias("table_name"), "collection", "disposition",
         F.lit(None).cast("string").alias("parent_table"))
+    return anchors.filter(F.col("table_name").isNotNull()).unionByName(embedded_tables(spark, root))
+
+
+def embedded_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Tables that a case's model embeds, with the collection that holds them."""
+    parsed = sizing_inputs(spark, root)
     emb = parsed.select("case_name", F.explode(as_map(vget(F.col("v"), "$.embedded"))).alias("table_name", "e"))
-    embedded = emb.select(
+    return emb.select(
         "case_name", "table_name", F.try_variant_get("e", "$.embeddedInCollection", "string").alias("collection"),
         F.lit("embedded").alias("disposition"), F.try_variant_get("e", "$.parentTable", "string").alias("parent_table"))
-    return anchors.filter(F.col("table_name").isNotNull()).unionByName(embedded)
 
 
 TABLE_PATTERN = r"(?is)CREATE\s+TABLE\s+([A-Za-z0-9_]+)"
@@ -206,6 +219,80 @@ def retarget_indexes(spark: SparkSession, root: str) -> DataFrame:
                     action.alias("action"))
 
 
+def check_access_paths(spark: SparkSession, root: str) -> DataFrame:
+    """For every legacy index, the document indexes that still serve its lookups.
+
+    On its table's own collection an index serves a lookup when it begins with the same fields.  The rows of an
+    embedded table come with their document, so there the first field is enough: as an array path, or as the parent's
+    key in a unique index.
+    """
+    legacy = extract_indexes(spark, root)
+    own = case_collections(spark, root).groupBy("case_name", F.lower("anchor_table").alias("table")).agg(F.min("collection").alias("own"))
+    host = embedded_tables(spark, root).groupBy("case_name", F.lower("table_name").alias("table")).agg(F.min("collection").alias("host"))
+    indexes = well_formed_specs(spark, root).groupBy("case_name", F.col("collection").alias("target")).agg(
+        F.collect_set(F.struct("name", "fields", "unique")).alias("indexes"))
+    placed = legacy.withColumn("table", F.col("collection")).join(own, ["case_name", "table"], "left").join(
+        host, ["case_name", "table"], "left").withColumn("target", F.coalesce("own", "host"))
+
+    def serves(index: Column) -> Column:
+        fields, first = F.col("fields"), F.get(index["fields"], F.lit(0))
+        by_path = (F.regexp_replace(first, r"(?s)^.*\.", "") == F.get(fields, F.lit(0))) & (first.contains(".") | index["unique"])
+        return F.when(F.col("own").isNotNull(), F.slice(index["fields"], 1, F.size(fields)) == fields).otherwise(by_path)
+
+    served = F.coalesce(F.array_sort(F.array_distinct(F.transform(F.filter("indexes", serves), lambda i: i["name"]))),
+                        F.array().cast("array<string>"))
+    found = placed.join(indexes, ["case_name", "target"], "left").withColumn("served_by", served)
+    status = F.when(F.col("target").isNull(), "no target").when(F.size("served_by") > 0, "served").otherwise("lost")
+    return found.select("case_name", "path", "ordinal", "index_name", "target", "served_by", status.alias("status"))
+
+
+def reconcile_case_model(spark: SparkSession, root: str) -> DataFrame:
+    """Every source table of a case with its declared row count, what the document model uses for it, and what is wrong.
+
+    An embedded table is compared by its rows per parent row, every other one by its count.
+    """
+    files = read_table(spark, root, "case_files").filter(F.col("kind").isin("intake", "sizing_inputs"))
+    files = files.filter(is_object(F.try_parse_json("content")))
+    newest = files.groupBy("case_name").pivot("kind", ["intake", "sizing_inputs"]).agg(
+        F.max_by("content", F.struct("modified_at", "path"))).dropna(subset=["intake", "sizing_inputs"])
+
+    def entries(file: str, part: str) -> Column:
+        found = as_map(vget(F.try_parse_json(file), f"$.{part}"))
+        return F.coalesce(F.map_entries(found), F.array().cast("array<struct<key:string,value:variant>>"))
+
+    def number(value: Column) -> Column:
+        return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
+
+    cases = newest.select(
+        "case_name",
+        F.transform(entries("intake", "productionRowCounts"), lambda e: F.struct(
+            e["key"].alias("table"), as_long(e["value"]).alias("rows"))).alias("declared"),
+        F.array_sort(F.transform(entries("sizing_inputs", "collections"), lambda e: F.struct(
+            e["key"].alias("name"), as_text(vget(e["value"], "$.anchorTable")).alias("table"),
+            as_text(vget(e["value"], "$.disposition")).alias("placement"),
+            number(vget(e["value"], "$.productionDocumentCount")).alias("modelled")))).alias("collections"),
+        F.transform(entries("sizing_inputs", "embedded"), lambda e: F.struct(
+            e["key"].alias("table"), as_text(vget(e["value"], "$.parentTable")).alias("parent"),
+            number(vget(e["value"], "$.avgCardinality")).alias("modelled"))).alias("embedded"))
+    tables = cases.select("*", F.explode(F.array_distinct(F.concat("declared.table", "collections.table", "embedded.table"))).alias("table_name"))
+
+    def one(part: str, name: Column) -> Column:
+        return F.get(F.filter(part, lambda e: e["table"] == name), F.lit(0))
+
+    rows = tables.filter(F.col("table_name").isNotNull()).select(
+        "case_name", "table_name", "declared", one("declared", F.col("table_name"))["rows"].cast("double").alias("rows"),
+        one("embedded", F.col("table_name")).alias("e"), one("collections", F.col("table_name")).alias("c"))
+    parents = one("declared", F.col("e.parent"))["rows"]
+    rows = rows.select(
+        "case_name", "table_name",
+        F.when(F.col("e").isNotNull(), "embedded").otherwise(F.col("c.placement")).alias("placement"),
+        F.when(F.col("e").isNull(), F.col("rows")).when(parents > 0, F.col("rows") / parents).alias("expected"),
+        F.when(F.col("e").isNotNull(), F.col("e.modelled")).otherwise(F.col("c.modelled")).alias("modelled"))
+    issue = (F.when(F.col("placement").isNull(), "not modelled").when(F.col("expected").isNull(), "not declared")
+             .when(F.col("modelled").isNull(), "no figure").when(F.abs(F.col("expected") - F.col("modelled")) > 0.0001, "differs"))
+    return rows.withColumn("issue", issue)
+
+
 # Production document counts stated in SQL over the case files: an integer
 # databaseProductionDocumentCount wins, else the integer productionDocumentCount of each collection
 # is summed (anything else counts 0).

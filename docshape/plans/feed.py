@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshape.functions.jsonv import as_long, as_map, is_object, vget
-from docshape.functions.text import collection_name, gib, readable_bytes, short_bytes
+from docshape.functions.text import collection_name, gib, percent, readable_bytes, short_bytes
 from docshape.operators import events as ev
 from docshape.operators import sizing
+from docshape.plans import cases
 from docshape.plans.cases import case_files, production_document_count
 from docshape.session import new_run_dir
 from docshape.sources.sinks import write_json_record
@@ -25,8 +26,10 @@ def events_of(spark: SparkSession, root: str) -> DataFrame:
     return ev.ingest_events(raw_feed(spark, root))
 
 
-def ingested_events_batch(spark: SparkSession, root: str) -> DataFrame:
-    return events_of(spark, root)
+def delivered_events(spark: SparkSession, root: str) -> DataFrame:
+    """Typed events with every line once, as it first arrived, however often it was delivered."""
+    first = raw_feed(spark, root).groupBy("line").agg(F.min(F.struct("received_at", "_row_ref")).alias("first"))
+    return ev.ingest_events(first.select("line", "first.*"))
 
 
 def recent_events(spark: SparkSession, root: str, n: int = 500) -> DataFrame:
@@ -144,9 +147,10 @@ def declared_collection_counts(spark: SparkSession, root: str) -> DataFrame:
                         as_long(vget(F.col("c"), "$.productionDocumentCount")).alias("production_count"))
 
 
-def scale_database(spark: SparkSession, root: str) -> DataFrame:
-    """Per case, the settled database statistics projected to the case's production count."""
-    events = events_of(spark, root)
+def scale_database(spark: SparkSession, root: str, events: DataFrame | None = None) -> DataFrame:
+    """Per case, the settled database statistics projected to the case's production count.  ``events`` are the
+    typed events when the caller has them already."""
+    events = events if events is not None else events_of(spark, root)
     stats = settled_database_stats(events).withColumnRenamed("case", "case_name")
     counts = production_document_count(spark, root).select("case_name", "production_count")
     scaled = sizing.scale_database(stats.join(counts, "case_name", "left"))
@@ -215,3 +219,54 @@ def sizing_report(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = out or new_run_dir(spark, "sizing_report")
     write_json_record(report, f"{out}/reports")
     return spark.read.schema(report.schema).json(f"{out}/reports")
+
+
+def report_agent_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Run log of all modelling sessions, stuck runs included."""
+    return ev.agent_runs(delivered_events(spark, root))
+
+
+def gate_sizing_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Release check of every case: its approval, and all that keeps its sizing run from starting."""
+    files = read_table(spark, root, "case_files")
+    approvals = ev.latest_approvals(delivered_events(spark, root)).withColumnRenamed("case", "case_name")
+    names = files.select("case_name").distinct().join(approvals, "case_name", "left").withColumn(
+        "approval_status", F.coalesce("approval_status", F.lit("missing")))
+
+    specs = case_files(spark, root, "index_spec")
+    broken = {
+        "intake": cases.case_input_errors(spark, root).filter("kind = 'intake' AND NOT valid"),
+        "sizing_inputs": cases.case_input_errors(spark, root).filter("kind = 'sizing_inputs' AND NOT valid"),
+        "index_spec": specs.filter(~is_object(F.try_parse_json("content"))).select("case_name").union(
+            cases.normalize_index_specs(spark, root).filter("error IS NOT NULL").select("case_name")),
+    }
+    found = [names.filter("approval_status <> 'approved'").withColumn("blocker", F.lit("not approved"))]
+    found += [names.join(case_files(spark, root, kind), "case_name", "left_anti").withColumn("blocker", F.lit(f"missing {kind}")) for kind in broken]
+    found += [rows.withColumn("blocker", F.lit(f"invalid {kind}")) for kind, rows in broken.items()]
+    found += [cases.redundant_indexes(spark, root).withColumn("blocker", F.lit("redundant index"))]
+    blockers = None
+    for i, rows in enumerate(found):
+        rows = rows.select("case_name", F.struct(F.lit(i).alias("place"), "blocker").alias("b"))
+        blockers = rows if blockers is None else blockers.union(rows)
+    per_case = blockers.groupBy("case_name").agg(F.array_sort(F.collect_set("b")).alias("b"))
+    listed = F.coalesce(F.col("b.blocker"), F.array().cast("array<string>"))
+    return names.join(per_case, "case_name", "left").select(
+        "case_name", "approval_status", listed.alias("blockers"), (F.size(listed) == 0).alias("ready"))
+
+
+def announce_sizing_results(spark: SparkSession, root: str) -> DataFrame:
+    """A readable notice for each finished sizing run, with the collections its figures come from."""
+    events = events_of(spark, root).checkpoint()
+    finished = events.filter("type = 'pipeline_finished'").select(F.col("case").alias("case_name")).distinct()
+    counts = production_document_count(spark, root).select("case_name", "production_count")
+    anchors = cases.case_collections(spark, root).groupBy("case_name", "collection").agg(
+        F.min(F.struct("anchor_table", "disposition")).alias("a"))
+    colls = _settled_collections(events).join(anchors, ["case_name", "collection"], "left")
+    average = F.when(F.col("count") > 0, F.floor(F.col("size") / F.col("count"))).cast("long")
+    colls = colls.groupBy("case_name").agg(F.sort_array(F.collect_list(F.struct(
+        F.col("collection").alias("name"), "a.anchor_table", "a.disposition", average.alias("avg_obj_size")))).alias("collections"))
+    scaled = scale_database(spark, root, events).join(finished, "case_name", "left_semi")
+    return scaled.join(counts, "case_name", "left").join(colls, "case_name", "left").select(
+        "case_name", short_bytes(F.col("diskRequired")).alias("disk"), short_bytes(F.col("ramRequired")).alias("ram"),
+        F.format_number("production_count", 0).alias("production_documents"), percent(F.col("compression")).alias("compression"),
+        F.coalesce("collections", F.array().cast(colls.schema["collections"].dataType)).alias("collections"))

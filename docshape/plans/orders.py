@@ -72,8 +72,8 @@ def orphan_lines(header: DataFrame, line: DataFrame) -> DataFrame:
     return line.join(header.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_anti")
 
 
-def order_sizes(header: DataFrame, line: DataFrame) -> DataFrame:
-    """Exact encoded bytes of every order document, without building the documents.
+def order_sizes(header: DataFrame, line: DataFrame, *keep: str) -> DataFrame:
+    """Exact encoded bytes of every order document, without building the documents, with the header columns ``keep``.
 
     A document is ``_id`` + the header columns + ``lines``; the array costs its frame plus, per
     element, a type byte, its index name and the element document.  Element documents depend only
@@ -89,7 +89,7 @@ def order_sizes(header: DataFrame, line: DataFrame) -> DataFrame:
     n = F.coalesce(F.col("lines"), F.lit(0))
     lines_payload = array_element_overhead(n) + F.coalesce(F.col("_elem_bytes"), F.lit(0))
     size = bson_document_size(SCHEMAS["order_header"], HEADER_COLUMNS) + element_size("lines", lines_payload)
-    return docs.select(*ORDER_KEY, n.cast("int").alias("lines"), size.cast("long").alias("bson_bytes"))
+    return docs.select(*ORDER_KEY, *keep, n.cast("int").alias("lines"), size.cast("long").alias("bson_bytes"))
 
 
 def order_sizes_from(spark: SparkSession, root: str) -> DataFrame:
@@ -676,6 +676,40 @@ def document_sizes(spark: SparkSession, root: str) -> DataFrame:
     return order_sizes_from(spark, root)
 
 
+# Keys by which the order collection could be spread over servers.
+SHARD_KEYS = [["org_id"], ["org_id", "customer_id"], ["org_id", "order_status"], ["org_id", "placed_at"],
+              ["org_id", "order_number"], ["order_id"]]
+# Bytes of one key value from which it is too large for a chunk; it can't be split further.
+CHUNK_BYTES = 128 * 1024 * 1024
+
+
+def compare_shard_keys(spark: SparkSession, root: str, keys: list[list[str]] | None = None, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """For each candidate key, its number of values and how much data the largest one holds.
+
+    All keys are grouped in one pass over the documents' sizes (grouping sets), and only each key's totals go on.
+    """
+    keys = keys or SHARD_KEYS
+    columns = sorted({c for key in keys for c in key})
+    sizes = order_sizes(read_table(spark, root, "order_header"), read_table(spark, root, "order_line"),
+                        *[c for c in columns if c not in ORDER_KEY])
+    # A grouping id has a bit for each column left out, the first column's highest.
+    ids = [sum(1 << i for i, c in enumerate(reversed(columns)) if c not in key) for key in keys]
+    values = sizes.groupingSets([[F.col(c) for c in key] for key in keys], *columns).agg(
+        F.grouping_id().alias("key"), F.count("*").alias("documents"), F.sum("bson_bytes").alias("bytes"))
+    found = values.groupBy("key").agg(
+        F.count("*").alias("key_values"), F.max(F.struct("bytes", "documents")).alias("largest"),
+        F.sum("bytes").alias("bytes"), F.count_if(F.col("bytes") > chunk_bytes).alias("oversized_values"))
+    names = spark.createDataFrame([(i, ", ".join(key)) for i, key in zip(ids, keys)], "key long, key_fields string")
+
+    def counted(c: str) -> Column:
+        return F.coalesce(c, F.lit(0)).cast("long")
+
+    return names.join(found, "key", "left").select(
+        "key_fields", counted("key_values").alias("key_values"), counted("largest.documents").alias("largest_documents"),
+        counted("largest.bytes").alias("largest_bytes"), (F.col("largest.bytes") / F.col("bytes")).alias("largest_share"),
+        counted("oversized_values").alias("oversized_values"))
+
+
 # Per-element bytes of the order document in the published layout, as SQL over a header row h
 # and the per-order line aggregates (n lines, e element-document bytes).
 _STR = "CASE WHEN {c} IS NULL THEN 0 ELSE 5 + strlen({c}) END"
@@ -712,6 +746,15 @@ FROM j h
 
 DOCUMENT_SIZES_SQL = _order_size_sql()
 
+SHARD_KEYS_SQL = f"""
+WITH s AS ({DOCUMENT_SIZES_SQL}), h AS (SELECT DISTINCT * FROM order_header),
+d AS (SELECT h.*, s.bson_bytes FROM h JOIN s USING (org_id, order_id)),
+""" + ",\n".join(f"""k{i} AS (SELECT '{", ".join(key)}' AS key_fields, count(*) AS n, sum(b) AS bytes
+  FROM (SELECT count(*) AS n, sum(bson_bytes) AS b FROM d GROUP BY {", ".join(key)}))""" for i, key in enumerate(SHARD_KEYS)) + ",\n" + ",\n".join(
+    f"""m{i} AS (SELECT count(*) AS n, sum(bson_bytes) AS b FROM d GROUP BY {", ".join(key)})""" for i, key in enumerate(SHARD_KEYS)) + "\n" + "\nUNION ALL\n".join(
+    f"""(SELECT k.key_fields, k.n AS key_values, m.n AS largest_documents, CAST(m.b AS BIGINT) AS largest_bytes, m.b / k.bytes AS largest_share,
+  (SELECT count(*) FROM m{i} WHERE b > {CHUNK_BYTES}) AS oversized_values FROM k{i} k, m{i} m ORDER BY m.b DESC, m.n DESC LIMIT 1)""" for i in range(len(SHARD_KEYS)))
+
 
 def collection_size_summary(sizes: DataFrame, production: float) -> DataFrame:
     """One row: count, total, truncated average, min, max and the production projection; with no
