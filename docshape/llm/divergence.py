@@ -70,10 +70,10 @@ def _added_up(groups: pa.Table, parts: list[tuple], strings: list[pa.Array]) ->
     begin = _runs(hashes[order], own[order])
     first = order[begin]
     held, n = (np.add.reduceat(c[order].astype(np.int64), begin) for c in (held, n))
-    chunks = pa.chunked_array(strings)
+    chunks = pa.concat_arrays(strings)
     for some in (slice(i, i + ROWS) for i in range(0, len(first), ROWS)):
         of = groups.take(pa.array(own[first[some]]))
-        yield pa.record_batch([of.column("lang").combine_chunks(), of.column("source").combine_chunks(), chunks.take(pa.array(first[some])).combine_chunks(),
+        yield pa.record_batch([of.column("lang").combine_chunks(), of.column("source").combine_chunks(), chunks.take(pa.array(first[some])),
                                pa.array(plain[first[some]]), pa.array(held[some]), pa.array(n[some])], ["lang", "source", "chunk", "plain", "docs", "n"])
 
 
@@ -91,6 +91,7 @@ def _count_chunks(docs: DataFrame, least_docs: int) -> DataFrame:
             group = np.empty(batch.num_rows, np.int32)
             members = groups.column("row_list").combine_chunks()
             group[members.flatten().to_numpy()] = np.repeat(np.arange(len(members)), np.diff(members.offsets.to_numpy()))
+            groups = groups.select(["lang", "source"]).combine_chunks()
             parts, strings, gathered = [], [], 0
             for at, data, (start, end), hashes, text, plain in _chunks(batch.column("text")):
                 own = group[at + text]
