@@ -3,8 +3,9 @@
 The model predicts units: each of the most frequent words is one, and all other words fall into groups by
 their last bytes. Units are dealt to classes, and a unit's probability is that of its class times its own within
 the class. Both are bilinear in a vector and the context of the token, which the tokens directly before it make
-up, and are normalised in matrix products over many tokens. Within its group a word has the share of its smoothed
-count. Vectors are learned in every partition of the training texts and averaged; counts cover all training texts.
+up, and are normalised in matrix products over many tokens. Noise-contrastive estimation learns the vectors: they tell
+the true class and unit from ones drawn by frequency. Within its group a word has the share of its smoothed
+count. Each partition of the training texts learns vectors, which are averaged; counts cover all training texts.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +27,14 @@ from docshape.llm.saved import saved
 FREQUENT, GROUPS = 2000, 1024
 #: Groups that share a class, with the frequent words that end like theirs.
 CLASS_GROUPS = 4
-#: Length of vectors; tokens before a token that make up its context; tokens computed at once.
-SIZE, BLOCK, BATCH = 24, 32, 8192
-#: Words whose counts every task has at hand (12 bytes each); the counts of rarer ones are joined.
+#: Length of vectors; tokens before a token that make up its context; tokens learned from and scored at once.
+SIZE, BLOCK, BATCH, SCORED = 24, 32, 8192, 32768
+#: Classes drawn as noise for all tokens of a batch, and units of its class drawn for each token.
+NOISE, CLASS_NOISE = 64, 4
+#: Words whose counts every task has at hand, at most (12 bytes each); the counts of rarer ones are joined.
 AT_HAND = 400_000
+#: Steps for each doubling of a count in which the most frequent words are sought.
+STEPS = 32
 #: Stands for the end of a text.
 _END = np.uint64(1)
 
@@ -92,7 +99,7 @@ class Model:
     def log_probability(self, units: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token's unit given its context."""
         result = np.empty(len(units))
-        for early, a, b, before in _batches(first):
+        for early, a, b, before in _batches(first, SCORED):
             context, unit = self.contexts(units[early:b], before)[a - early:], units[a:b]
             scores = context @ self.class_target.T + self.class_bias
             own = scores[np.arange(b - a), self.unit_class[unit]] - np.log(np.exp(scores).sum(1))
@@ -112,44 +119,66 @@ class Model:
                 yield members, rows
 
 
-def _batches(first: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+def _batches(first: np.ndarray, size: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
     """Runs a:b of tokens, where the tokens that their contexts need begin, and how many each token from there has before it."""
     inside = np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
-    for a in range(0, len(inside), BATCH):
-        b, early = min(a + BATCH, len(inside)), max(a - BLOCK, 0)
+    for a in range(0, len(inside), size):
+        b, early = min(a + size, len(inside)), max(a - BLOCK, 0)
         yield early, a, b, np.minimum(np.minimum(inside[early:b], BLOCK), np.arange(b - early))
 
 
-def _descend(weights: np.ndarray, square: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray, rate: float = 0.05) -> None:
+def _descend(weights: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float = 0.05) -> None:
     """One step of Adagrad in place."""
-    square[rows] += gradient * gradient
-    weights[rows] -= rate * gradient / np.sqrt(square[rows] + 1e-6)
+    square += gradient * gradient
+    weights -= rate * gradient / np.sqrt(square + 1e-6)
 
 
-def _errors(scores: np.ndarray, true: np.ndarray) -> np.ndarray:
-    """Gradient of the negative log-probability of the true columns by the scores."""
-    scores = np.exp(scores)
-    scores /= scores.sum(1, keepdims=True)
-    scores[np.arange(len(true)), true] -= 1
-    return scores
+def _against_noise(context: np.ndarray, true: np.ndarray, noise: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Gradients of noise-contrastive estimation by the context, the true vectors and the noise vectors.
 
-
-def _learn(model: Model, units: np.ndarray, first: np.ndarray, squares: list[np.ndarray]) -> None:
-    """One pass of gradient descent over some texts, in place.
-
-    The shares are the biases, so that only what the context adds is learned.
+    The model tells each true vector from `size` that noise gives. The noise draws by the shares that are the biases too,
+    so that these cancel and only what the context adds is learned. `noise` is either shared by all rows or has its own for each.
     """
-    for early, a, b, before in _batches(first):
+    def chance(scores: np.ndarray) -> np.ndarray:
+        return 1 / (1 + size * np.exp(-scores))
+
+    own = (chance((context * true).sum(1)) - 1)[:, None]
+    if noise.ndim == 2:
+        wrong = chance(context @ noise.T)
+        return own * true + wrong @ noise, own * context, wrong.T @ context
+    wrong = chance(np.einsum("ij,ikj->ik", context, noise))
+    return own * true + np.einsum("ik,ikj->ij", wrong, noise), own * context, (wrong[:, :, None] * context[:, None, :]).reshape(-1, SIZE)
+
+
+def _summed(rows: np.ndarray, gradient: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the gradients of each of `size` rows."""
+    return np.stack([np.bincount(rows, column, size) for column in np.ascontiguousarray(gradient.T)], 1).astype(np.float32)
+
+
+def _learn(model: Model, units: np.ndarray, first: np.ndarray, squares: list[np.ndarray], rng: np.random.Generator) -> None:
+    """One pass of noise-contrastive estimation over some texts, in place."""
+    share = np.exp(model.bias.astype(float))
+    order = np.concatenate(model.members)
+    upto = np.cumsum(share[order])
+    size = np.array([len(m) for m in model.members])
+    last = np.cumsum(size)
+    begin, end = np.append(0, upto)[last - size], upto[last - 1]
+    for early, a, b, before in _batches(first, BATCH):
         context, unit = model.contexts(units[early:b], before)[a - early:], units[a:b]
-        errors = _errors(context @ model.class_target.T + model.class_bias, model.unit_class[unit])
+        classes = model.unit_class[unit]
+        noise = model.unit_class[order[np.minimum(np.searchsorted(upto, rng.random(NOISE) * upto[-1]), len(order) - 1)]]
+        own, true, wrong = _against_noise(context, model.class_target[classes], model.class_target[noise], NOISE)
+        _descend(model.class_target, squares[0], _summed(np.concatenate([classes, noise]), np.concatenate([true, wrong]), len(size)))
+        # Within its class a unit is told from others of that class.
+        some = np.flatnonzero(size[classes] > 1)
+        if len(some):
+            low, high = begin[classes[some]], end[classes[some]]
+            at = np.searchsorted(upto, low[:, None] + rng.random((len(some), CLASS_NOISE)) * (high - low)[:, None])
+            noise = order[np.clip(at, (last - size)[classes[some]][:, None], last[classes[some]][:, None] - 1)]
+            to_context, true, wrong = _against_noise(context[some], model.target[unit[some]], model.target[noise], CLASS_NOISE)
+            own[some] += to_context
+            _descend(model.target, squares[1], _summed(np.concatenate([unit[some], noise.ravel()]), np.concatenate([true, wrong]), len(order)))
         to_context = np.zeros((b - early + 1, SIZE), np.float32)
-        own = errors @ model.class_target
-        _descend(model.class_target, squares[0], slice(None), errors.T @ context)
-        for members, rows in model.by_class(unit):
-            target = model.target[members]
-            errors = _errors(context[rows] @ target.T + model.bias[members], model.place[unit[rows]])
-            own[rows] += errors @ target
-            _descend(model.target, squares[1], members, errors.T @ context[rows])
         # Every token takes its part in the contexts of the tokens after it.
         to_context[a - early:-1] = own / 2
         to_context[:-1][before == 0] = 0
@@ -159,9 +188,7 @@ def _learn(model: Model, units: np.ndarray, first: np.ndarray, squares: list[np.
         ends = np.append(np.flatnonzero(before == 0)[1:], b - early)
         end = np.minimum(at + BLOCK + 1, ends[np.searchsorted(ends, at, "right")])
         to_vector = total[end] - total[at + 1] + to_context[1:]
-        order = np.argsort(units[early:b], kind="stable")
-        seen, starts = np.unique(units[early:b][order], return_index=True)
-        _descend(model.context, squares[2], seen, np.add.reduceat(to_vector[order], starts, axis=0))
+        _descend(model.context, squares[2], _summed(units[early:b], to_vector, len(order)))
 
 
 def _count(texts: DataFrame) -> DataFrame:
@@ -178,15 +205,28 @@ def _count(texts: DataFrame) -> DataFrame:
             .groupBy("hash").agg(F.first("word_group").alias("word_group"), F.sum("n").alias("n")))
 
 
+def _most_frequent(counts: DataFrame) -> pd.DataFrame:
+    """The counts from some step on, at most AT_HAND of them, by falling count.
+
+    The number of words at each step tells where to begin, so that the driver gets no more than it keeps.
+    """
+    step = F.floor(F.log2("n") * STEPS)
+    sizes = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).toPandas()
+    fit = sizes["step"][sizes["words"].cumsum() <= AT_HAND]
+    found = counts.where(step >= int(fit.min())) if len(fit) else counts.where("false")
+    return found.toPandas().sort_values(["n", "hash"], ascending=[False, True])
+
+
 def _train(texts: DataFrame, model: Model) -> Model:
     """The mean of the models that each partition of the texts learns from the same start."""
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = replace(model, context=model.context.copy(), target=model.target.copy(), class_target=model.class_target.copy())
         squares, seen = [np.zeros(w.shape, np.float32) for w in (own.class_target, own.target, own.context)], 0
+        rng = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
             for hashes, groups, first in _tokens(batch.column(0)):
-                _learn(own, own.units(hashes, groups), first, squares)
+                _learn(own, own.units(hashes, groups), first, squares, rng)
                 seen += len(hashes)
         if seen:
             table = np.vstack([own.context, own.target, own.class_target])
@@ -214,7 +254,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     training = training.select("text")
     counts = saved(_count(training), "language_model")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    hand = counts.orderBy(F.desc("n"), "hash").limit(AT_HAND).toPandas()
+    hand = _most_frequent(counts)
     hashes, n = hand["hash"].to_numpy(np.int64).view(np.uint64), hand["n"].to_numpy(float)
     words = np.argsort(hashes[:FREQUENT])
     # Counts of the groups, without the words that are units of their own.
