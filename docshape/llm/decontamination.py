@@ -160,4 +160,5 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = 13) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
     hits = benchmark_hits(docs, benchmark, span).where(is_contaminated(F.col("n_hit"), F.col("n_words")))
-    return docs.join(hits.select("text_key").distinct(), _text_key(docs.text) == F.col("text_key"), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), _text_key(F.col("text")).alias("text_key"))
+    return rows.join(hits.select("text_key").distinct(), "text_key", "left_anti").select("row.*")

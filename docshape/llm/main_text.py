@@ -27,7 +27,7 @@ TRAINING_PAGES = 500
 _BLOCKS = """address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4
 h5 h6 header html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul caption""".split()
 #: Elements whose content is no text of the page.
-_HIDDEN = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "select", "button", "object", "math", "head"}
+_HIDDEN = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "select", "button", "object", "head"}
 _RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that a new one of the same group ends, unless a container lies between.
@@ -50,15 +50,39 @@ class _Page:
         self.runs: list[tuple[int, str]] = []
         self.links, self.text = [0], [0]
         stack, open_, pieces, hidden, link, at = ["html"], [0], [], [], 0, 0
+        linked, marked = 0, False
+
+        def begin(tag: str, names: str, main: bool) -> None:
+            self.parent.append(open_[-1])
+            open_.append(len(self.tag))
+            self.tag.append(tag)
+            self.names.append(names)
+            self.main.append(main)
+            self.links.append(0)
+            self.text.append(0)
 
         def end_run() -> None:
+            nonlocal linked, marked
             if pieces:
-                if text := " ".join(html.unescape("".join(pieces)).split()):
+                size, text = sum(map(len, pieces)), " ".join(html.unescape("".join(pieces)).split())
+                loose = bool(text) and self.tag[open_[-1]] in ("html", "body")
+                if loose:
+                    # Text straight in the page is a paragraph of its own.
+                    for counts, n in ((self.text, size), (self.links, linked)):
+                        counts[open_[-1]] -= n
+                    begin("p", "", marked)
+                    self.text[-1], self.links[-1] = size, linked
+                if text:
                     self.runs.append((open_[-1], text))
+                if loose:
+                    open_.pop()
                 pieces.clear()
+            linked, marked = 0, False
 
         def add(text: str) -> None:
+            nonlocal linked
             if not hidden and text:
+                linked += len(text) * (link > 0)
                 pieces.append(text)
                 self.text[open_[-1]] += len(text)
                 self.links[open_[-1]] += len(text) * (link > 0)
@@ -109,13 +133,9 @@ class _Page:
                 hidden.append(name)
             elif name in _BLOCKS:
                 end_run()
-                self.parent.append(open_[-1])
-                open_.append(len(self.tag))
-                self.tag.append(name)
-                self.names.append(" ".join(_NAMES.findall(rest)).lower())
-                self.main.append("data-main" in rest)
-                self.links.append(0)
-                self.text.append(0)
+                begin(name, " ".join(_NAMES.findall(rest)).lower(), "data-main" in rest)
+            else:
+                marked |= "data-main" in rest
         add(source[at:])
         end_run()
 
@@ -150,7 +170,9 @@ def _described(tag: str, names: str) -> np.ndarray:
     """Which tag it is, and which stems its attribute words begin with; very short stems are whole words."""
     words = re.findall(r"[a-z]+", names)
     stems = [any(w == s or len(s) > 3 and w.startswith(s) or s in ("nav", "foot", "side") and w.startswith(s) for w in words) for s in _STEMS]
-    return np.array([tag == t for t in _TAGS] + stems)
+    # Rare words are learned through what they have in common: they name something beside the main text, or the text itself.
+    content = _STEMS.index("article")
+    return np.array([tag == t for t in _TAGS] + stems + [any(stems[:content]), any(stems[content:])])
 
 
 def _chosen(page: _Page, odds: np.ndarray) -> np.ndarray:

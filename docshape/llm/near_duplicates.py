@@ -100,8 +100,10 @@ def _similar_sketches(sets: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, with all its columns; of rows that repeat an id and
-    its text, one. Documents without words are no duplicates of each other."""
+    its text, one. Documents without words are no duplicates of each other, and without an id either all of them stay."""
+    alone = F.col("doc_id").isNull() & ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    others, docs = docs.where(alone), docs.where(~alone)
     kept = near_duplicates(docs, words=words, percent=percent).where("kept").select("doc_id", "text_hash").distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))
     same = rows.id.eqNullSafe(kept.doc_id) & (rows.text_key == kept.text_hash)
-    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"]).select("row.*").union(others)

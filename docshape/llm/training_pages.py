@@ -26,17 +26,17 @@ def _words(r: random.Random, low: int, high: int) -> str:
 
 
 def _side(r: random.Random, inside: bool = False) -> str:
-    tag = r.choice(["div", "div", "section", "aside", "form"] if inside else list(_SIDE))
+    tag = r.choice(["div", "div", "div", "section", "aside", "form"] if inside else list(_SIDE))
     name = r.choice(_SIDE[tag])
     label = f' {r.choice(["class", "id"])}="{name}"' if name else ""
     links = "".join(f'<li><a href="/x">{_words(r, 1, 3)}</a></li>' for _ in range(r.randint(2, 8)))
     texts = "".join(f"<p>{_words(r, 2, 60)}</p>" for _ in range(r.randint(1, 5)))
-    inner = r.choice([f"<ul>{links}</ul>", _words(r, 2, 30), texts, f"<h3>{_words(r, 1, 4)}</h3>{texts}", f"<p>{_words(r, 2, 12)}</p>"])
+    inner = r.choice([f"<ul>{links}</ul>", _words(r, 1, 30), texts, f"<h3>{_words(r, 1, 4)}</h3>{texts}", f"<p>{_words(r, 2, 12)}</p>"])
     return f"<{tag}{label}>{inner}{'<input name=q><button>Go</button>' if tag == 'form' else ''}</{tag}>"
 
 
 def training_page(seed: int) -> str:
-    """One page; the same seed gives the same page."""
+    """One page, or just its main text as a fragment; the same seed gives the same page."""
     r = random.Random(seed)
     parts = [f"<h1 data-main>{_words(r, 3, 12)}</h1>"] if r.random() < 0.8 else []
     for _ in range(r.randint(1, 14)):
@@ -54,12 +54,24 @@ def training_page(seed: int) -> str:
             parts.append(f"<table {mark}><tr {mark}><td {mark}>{_words(r, 1, 4)}</td><td {mark}>{_words(r, 1, 4)}</td></tr></table>")
         else:
             parts.append(f"<div {mark}>{text}</div>")
-        if r.random() < 0.12:
+        if r.random() < 0.2:
             parts.append(_side(r, inside=True))
-    tag = r.choice(["article", "article", "main", "div", "section"])
-    name = r.choice(_CONTENT[:-1] if tag in ("div", "section") else _CONTENT)
-    body = f'<{tag} data-main class="{name}">{"".join(parts)}</{tag}>' if r.random() < 0.9 else "".join(parts)
-    before, after = ("".join(_side(r) for _ in range(r.randint(0, 4))) for _ in range(2))
+    tag = r.choice(["article", "main", "div", "div", "div", "section"])
+    name, plain = r.choice(_CONTENT) if r.random() < 0.6 else "", r.random()
+    label = f' class="{name}"' if name else ""
+    if plain < 0.1:
+        body = "".join(parts)
+    elif plain < 0.15:
+        body = f"<main data-main><section data-main>{''.join(parts)}</section></main>"
+    elif plain < 0.22:
+        body = "<br>".join(f"<span data-main>{_words(r, 8, 60)}</span>" for _ in range(r.randint(1, 8)))
+    elif plain < 0.32 and parts[1:]:
+        body = f"{parts[0]}<{tag} data-main{label}>{''.join(parts[1:])}</{tag}>"
+    else:
+        body = f"<{tag} data-main{label}>{''.join(parts)}</{tag}>"
+    before, after = ("".join(_side(r) for _ in range(r.choice([0, 0, 1, 2, 3, 4]))) for _ in range(2))
+    if r.random() < 0.1:
+        return body
     for _ in range(r.randint(0, 2)):
         body = f'<div class="{r.choice(["wrap", "container", "row", "page", "col"])}">{_side(r) if r.random() < 0.5 else ""}{body}</div>'
     return f"<html><head><title>{_words(r, 2, 9)}</title></head><body>{before}{body}{after}</body></html>"

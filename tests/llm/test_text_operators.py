@@ -277,6 +277,31 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text.extract(trees, [page, "", "<p"]) == ["Title\nA & b c\nSh.", "", ""]
 
 
+def test_main_text_of_pages_without_telling_marks():
+    trees = main_text.train_extractor()
+    # Pages made up for the test.
+    texts = ["The council approved the new budget on Monday after a long debate about roads.", "Several members asked for a second vote, which the chair refused.",
+             "Work on the bridge begins in spring and should take nine months.", "Residents can read the full plan at the town hall until June."]
+    title, blocks = "<h1>Bridge plan agreed</h1>", "".join(f"<p>{t}</p>" for t in texts)
+    menu, foot = '<nav><ul><li><a href="/">Home</a></li><li><a href="/a">News</a></li></ul></nav>', "<footer><p>All rights reserved.</p></footer>"
+    pages = [f"<html><body>{title}<div>{blocks}</div></body></html>", f"<html><body>{menu}<div>{title}{blocks}</div>{foot}</body></html>",
+             f"<html><body>{menu}<main><section>{title}{blocks}</section></main>{foot}</body></html>", f"<html><body>{menu}{title}{blocks}{foot}</body></html>"]
+    assert main_text.extract(trees, pages) == ["\n".join(["Bridge plan agreed", *texts])] * 4
+    loose = ["<br>".join(texts), f"<body>{menu}{'<br><br>'.join(texts)}{foot}</body>"]
+    assert main_text.extract(trees, loose) == [" ".join(texts)] * 2
+    formula = f"<body><article>{title}<p>{texts[0]} So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article></body>"
+    assert main_text.extract(trees, [formula]) == [f"Bridge plan agreed\n{texts[0]} So x=2 holds."]
+
+
+def test_stages_keep_rows_and_columns_whose_names_clash(spark):
+    rows = [(None, None, 1), (None, " ", 2), (None, None, 1), (1, "a passage of the benchmark", 3), (2, "some other words", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_key int").withColumn("row", F.lit("x"))
+    assert sorted(r.text_key for r in near_duplicates.without_near_duplicates(docs).collect()) == [1, 1, 2, 3, 4]
+    benchmark = spark.createDataFrame([("q", "a passage of the benchmark")], "item_id string, text string")
+    left = decontamination.without_contaminated(docs, benchmark)
+    assert left.columns == docs.columns and sorted(r.text_key for r in left.collect()) == [1, 1, 2, 4]
+
+
 def test_hilbert_neighbours_are_one_step_apart():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = cells[np.argsort(hilbert_keys(cells, 3))]
