@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from docshape.functions.jsonv import as_long, as_map, as_text, is_integer, is_number, is_object, vget
 from docshape.functions.text import database_slug
 from docshape.operators import indexes as ix
+from docshape.operators.ddl import tables_of
 from docshape.operators.validation import record_errors
 from docshape.session import new_run_dir
 from docshape.sources.sinks import write_collection
@@ -246,6 +247,46 @@ def check_access_paths(spark: SparkSession, root: str) -> DataFrame:
     return found.select("case_name", "path", "ordinal", "index_name", "target", "served_by", status.alias("status"))
 
 
+def source_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Each case's source tables with primary key and columns; of several definitions the newest one counts."""
+    files = case_files(spark, root, "ddl").select("case_name", "modified_at", "path", tables_of("content").alias("tables"))
+    found = files.select("case_name", "modified_at", "path", F.posexplode("tables").alias("place", "t"))
+    return found.groupBy("case_name", F.lower("t.table_name").alias("table")).agg(
+        F.max_by("t", F.struct("modified_at", "path", "place")).alias("t")).select("case_name", "table", "t.*")
+
+
+# Field types of the document model by the first word of a source column's type.
+FIELD_TYPES = {
+    "CHAR": "string", "VARCHAR": "string", "TEXT": "string", "INT": "int", "BIGINT": "long", "DECIMAL": "decimal",
+    "DATE": "date", "TIMESTAMP": "date", "BOOLEAN": "bool",
+}
+
+
+def map_source_columns(spark: SparkSession, root: str) -> DataFrame:
+    """For every column of every case's source schema, the collection, field and type that it becomes.
+
+    A table goes to the collection that it anchors, else to the one that embeds it.  An embedded row lies inside its
+    parent's document, so columns that repeat the parent's primary key need no field.
+    """
+    tables = source_tables(spark, root)
+    own = case_collections(spark, root).groupBy("case_name", F.lower("anchor_table").alias("table")).agg(F.min("collection").alias("own"))
+    host = embedded_tables(spark, root).groupBy("case_name", F.lower("table_name").alias("table")).agg(
+        F.min(F.struct("collection", F.lower("parent_table").alias("parent"))).alias("host"))
+    placed = tables.join(own, ["case_name", "table"], "left").join(host, ["case_name", "table"], "left").withColumn(
+        "parent", F.when(F.col("own").isNull(), F.col("host.parent")))
+    parents = tables.select("case_name", F.col("table").alias("parent"), F.transform("primary_key", F.lower).alias("parent_key"))
+    columns = placed.join(parents, ["case_name", "parent"], "left").select(
+        "case_name", "table_name", F.coalesce("own", "host.collection").alias("collection"), F.col("own").isNull().alias("inside"),
+        "parent_key", F.inline("columns"))
+    held_by_parent = F.coalesce(F.array_contains("parent_key", F.lower("column_name")), F.lit(False))
+    placed_somewhere = F.col("collection").isNotNull()
+    field_type = F.create_map(*[F.lit(part) for pair in FIELD_TYPES.items() for part in pair])[F.substring_index("column_type", "(", 1)]
+    return columns.select(
+        "case_name", "table_name", "column_name", "column_type", "required", "collection",
+        F.when(placed_somewhere, F.col("inside")).alias("embedded"),
+        F.when(placed_somewhere & ~held_by_parent, F.col("column_name")).alias("field"), field_type.alias("field_type"))
+
+
 def reconcile_case_model(spark: SparkSession, root: str) -> DataFrame:
     """Every source table of a case with its declared row count, what the document model uses for it, and what is wrong.
 

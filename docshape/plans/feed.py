@@ -226,13 +226,34 @@ def report_agent_runs(spark: SparkSession, root: str) -> DataFrame:
     return ev.agent_runs(delivered_events(spark, root))
 
 
-def gate_sizing_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Release check of every case: its approval, and all that keeps its sizing run from starting."""
-    files = read_table(spark, root, "case_files")
+def case_approvals(spark: SparkSession, root: str) -> DataFrame:
+    """Every case with its latest approval status, ``missing`` if it has none."""
     approvals = ev.latest_approvals(delivered_events(spark, root)).withColumnRenamed("case", "case_name")
-    names = files.select("case_name").distinct().join(approvals, "case_name", "left").withColumn(
+    return read_table(spark, root, "case_files").select("case_name").distinct().join(approvals, "case_name", "left").withColumn(
         "approval_status", F.coalesce("approval_status", F.lit("missing")))
 
+
+def reuse_approved_models(spark: SparkSession, root: str) -> DataFrame:
+    """Cases that describe the same source schema, and an approved model that each unapproved one can take over.
+
+    Schemas are equal when their sets of columns are, whatever the order, comments and letter case of names.
+    """
+    column = F.struct(F.lower("table_name").alias("t"), F.lower("column_name").alias("c"), "column_type", "required")
+    schemas = cases.map_source_columns(spark, root).groupBy("case_name").agg(
+        F.sha2(F.to_json(F.sort_array(F.collect_set(column))), 256).alias("schema"))
+    named = case_approvals(spark, root).join(schemas, "case_name", "left")
+    approved = F.col("approval_status") == "approved"
+    groups = named.filter("schema IS NOT NULL").groupBy("schema").agg(
+        F.count(F.lit(1)).alias("same_schema"), F.min(F.when(approved, F.col("case_name"))).alias("model"))
+    return named.join(groups, "schema", "left").select(
+        "case_name", F.coalesce("same_schema", F.lit(1)).cast("long").alias("same_schema"), "approval_status",
+        F.when(~approved, F.col("model")).alias("reuse_from"))
+
+
+def gate_sizing_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Release check of every case: its approval, and all that keeps its sizing run from starting."""
+    names = case_approvals(spark, root)
+
     specs = case_files(spark, root, "index_spec")
     broken = {
         "intake": cases.case_input_errors(spark, root).filter("kind = 'intake' AND NOT valid"),

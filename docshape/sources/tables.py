@@ -70,7 +70,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("case_name", _S), ("path", _S), ("kind", _S), ("content", _S), ("modified_at", _TS),
     ),
     "progress_events": _schema(("received_at", _TS), ("line", _S)),
+    "return_request": _schema(
+        ("org_id", _S), ("return_id", _S), ("order_id", _S), ("return_number", _S), ("return_status", _S), ("opened_at", _TS),
+    ),
+    "return_line": _schema(
+        ("org_id", _S), ("return_id", _S), ("line_number", _I), ("order_line_number", _I), ("sku", _S),
+        ("qty_returned", _I), ("reason_code", _S),
+    ),
 }
+# A newer extract of the orders has the columns of the first one.
+SCHEMAS |= {f"{name}_update": SCHEMAS[name] for name in ["order_header", "order_line"]}
 
 # Primary keys declared by the source DDL (org_id leads every key).
 PRIMARY_KEYS: dict[str, list[str]] = {
