@@ -108,7 +108,8 @@ def embed_references(parent: DataFrame, bridge: DataFrame, on: list[str], ref: s
 
 @dataclass(frozen=True)
 class Embedded:
-    """A child table embedded in a collection as an ordered array."""
+    """A child table embedded as an ordered array, with the tables embedded in its own rows.  ``latest`` keeps only
+    that many elements, the first ones by ``newest_first``, and counts all of them."""
     table: str
     into: str
     on: list[str]
@@ -116,34 +117,67 @@ class Embedded:
     order_by: list[str]
     latest: int | None = None
     newest_first: list[str] = field(default_factory=list)
+    embedded: list[Embedded] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class Collection:
-    """One collection of a document model: its anchor table, key and embedded children."""
+    """One collection of a document model: its anchor table and embedded children."""
     name: str
     anchor: str
-    key: list[str]
     columns: list[str] | None = None
     embedded: list[Embedded] = field(default_factory=list)
 
 
+def embed_all(rows: DataFrame, embedded: list[Embedded], tables: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` with an array for each embedded table, the deepest tables nested first."""
+    for emb in embedded:
+        flat = distinct_rows(tables[emb.table].select(*dict.fromkeys([*emb.on, *emb.fields])))
+        child = embed_all(flat, emb.embedded, tables)
+        fields = emb.fields + child.columns[len(flat.columns):]
+        if emb.latest:
+            order = [F.col(c).desc() for c in emb.newest_first]
+            rows = embed_latest(rows, child, emb.on, emb.into, fields, order, emb.latest, count_as=f"{emb.into}_count")
+        else:
+            rows = embed_children(rows, child, emb.on, emb.into, fields, emb.order_by, distinct=False)
+    return rows
+
+
 def apply_model(tables: dict[str, DataFrame], model: list[Collection]) -> dict[str, DataFrame]:
-    """Build every collection of a model as one lazy plan each: anchor rows (distinct on the key)
-    with each embedded child aggregated and left-joined on the shared key."""
+    """Build every collection of a model as one lazy plan each: the distinct rows of its anchor table with every
+    embedded child aggregated and left-joined on the shared key."""
     out: dict[str, DataFrame] = {}
     for coll in model:
-        docs = tables[coll.anchor]
-        if coll.columns:
-            docs = docs.select(*coll.columns)
-        docs = docs.dropDuplicates(coll.key)
-        for emb in coll.embedded:
-            child = tables[emb.table]
-            if emb.latest:
-                order = [F.col(c).desc() for c in emb.newest_first]
-                docs = embed_latest(docs, child, emb.on, emb.into, emb.fields, order, emb.latest,
-                                    count_as=f"{emb.into}_count")
-            else:
-                docs = embed_children(docs, child, emb.on, emb.into, emb.fields, emb.order_by)
-        out[coll.name] = docs
+        anchor = tables[coll.anchor]
+        out[coll.name] = embed_all(distinct_rows(anchor.select(*coll.columns) if coll.columns else anchor), coll.embedded, tables)
     return out
+
+
+def plan_nesting(anchors: dict[str, str], parents: dict[str, str], columns: dict[str, list[str]],
+                 keys: dict[str, list[str]], latest: dict[str, int] | None = None) -> list[Collection]:
+    """The collections of a model that is given as tables and their parents.
+
+    ``anchors`` names the anchor table of each collection, ``parents`` the table whose rows hold each embedded table.
+    A child finds its parent by the parent's primary key, which its own columns repeat; it is embedded as
+    ``<table>s``, ordered by the rest of its own key.  ``latest`` limits arrays to their newest elements.  Embedded
+    tables that no anchor leads to are an error, because their rows would be lost.
+    """
+    placed: set[str] = set()
+
+    def children(parent: str) -> list[Embedded]:
+        found = []
+        for table in sorted(t for t, p in parents.items() if p == parent):
+            on = keys[parent]
+            if not on or not set(on) <= set(columns[table]):
+                raise ValueError(f"{table} does not hold the primary key of {parent}")
+            placed.add(table)
+            own = [c for c in keys[table] if c not in on]
+            rest = [c for c in columns[table] if c not in on]
+            found.append(Embedded(table, f"{table}s", on, rest, own, (latest or {}).get(table),
+                                  own + [c for c in rest if c not in own], children(table)))
+        return found
+
+    model = [Collection(name, anchor, columns[anchor], children(anchor)) for name, anchor in sorted(anchors.items())]
+    if lost := sorted(set(parents) - placed):
+        raise ValueError(f"no collection leads to the embedded tables {', '.join(lost)}")
+    return model

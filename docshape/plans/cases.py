@@ -14,6 +14,7 @@ from docshape.functions.jsonv import as_long, as_map, as_text, is_integer, is_nu
 from docshape.functions.text import database_slug
 from docshape.operators import indexes as ix
 from docshape.operators.ddl import tables_of
+from docshape.operators.modelling import apply_model, plan_nesting
 from docshape.operators.validation import record_errors
 from docshape.session import new_run_dir
 from docshape.sources.sinks import write_collection
@@ -287,6 +288,24 @@ def map_source_columns(spark: SparkSession, root: str) -> DataFrame:
         F.when(placed_somewhere & ~held_by_parent, F.col("column_name")).alias("field"), field_type.alias("field_type"))
 
 
+def nest_case_tables(spark: SparkSession, root: str, case_name: str, tables: dict[str, DataFrame],
+                     latest: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """Documents of every collection of one case, nested to any depth as the case's own model says.
+
+    ``tables`` holds the extracts by lower-case name.  The driver reads the model only: one row per table of the case.
+    """
+    def of_case(rows: DataFrame) -> list:
+        return rows.filter(F.col("case_name") == case_name).collect()
+
+    anchors = {r.collection: r.anchor_table.lower() for r in of_case(case_collections(spark, root)) if r.anchor_table}
+    parents = {r.table_name.lower(): r.parent_table.lower() for r in of_case(embedded_tables(spark, root))}
+    columns, keys = {}, {}
+    for r in of_case(source_tables(spark, root)):
+        columns[r.table] = [c.column_name.lower() for c in r["columns"]]
+        keys[r.table] = [c.lower() for c in r.primary_key]
+    return apply_model(tables, plan_nesting(anchors, parents, columns, keys, latest))
+
+
 def reconcile_case_model(spark: SparkSession, root: str) -> DataFrame:
     """Every source table of a case with its declared row count, what the document model uses for it, and what is wrong.
 

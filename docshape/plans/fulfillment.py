@@ -516,19 +516,19 @@ FROM shipment s LEFT JOIN a ON s.org_id = a.org_id AND s.shipment_id = a.shipmen
 # The fulfillment document model: orders embed their lines and status trail, shipments embed their
 # five newest carrier events and the full trail is a collection of its own, as are inventory positions.
 FULFILLMENT_MODEL = [
-    Collection("orders", "order_header", ORDER_KEY, embedded=[
+    Collection("orders", "order_header", embedded=[
         Embedded("order_line", "lines", ORDER_KEY, LINE_FIELDS,
                  ["line_number", "qty_ordered", "unit_price", "sku", "product_id", "line_status"]),
         Embedded("order_status_history", "status_history", ORDER_KEY,
                  ["seq", "from_status", "to_status", "changed_at", "changed_by", "reason_code"],
                  ["seq", "changed_at"]),
     ]),
-    Collection("shipments", "shipment", SHIPMENT_KEY, embedded=[
+    Collection("shipments", "shipment", embedded=[
         Embedded("shipment_event", "events", SHIPMENT_KEY, EVENT_FIELDS, ["event_seq", "event_at"], latest=5,
                  newest_first=["event_seq", "event_at", "event_type", "location_code", "payload_json"]),
     ]),
-    Collection("shipment_events", "shipment_event", [*SHIPMENT_KEY, *EVENT_FIELDS]),
-    Collection("inventory_positions", "inventory_position", ["org_id", "warehouse_id", "sku"]),
+    Collection("shipment_events", "shipment_event"),
+    Collection("inventory_positions", "inventory_position"),
 ]
 
 
