@@ -13,7 +13,7 @@ import math
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,6 +72,17 @@ class Choice:
         return F.element_at(F.array(*[F.lit(v) for v in self.values]), i)
 
 
+@dataclass(frozen=True)
+class Numbered:
+    """One of ``count`` made-up texts of at least ``width`` digits, for columns with too many values for a list."""
+    count: int
+    width: int
+
+    def column(self, seed: int, name: str, ids: list[Column]) -> Column:
+        n = IntRange(1, self.count).column(seed, name, ids).cast("string")
+        return F.lpad(n, max(self.width, len(str(self.count))), "0")
+
+
 @dataclass(frozen=True)
 class IntRange:
     """An integer in [lo, hi], both ends included."""
@@ -138,9 +149,32 @@ def generate_rows(spark: SparkSession, n: int, fields: dict[str, object], seed:
                   partitions: int | None = None, id_col: str = "i") -> DataFrame:
     """``n`` rows numbered 1..n in ``id_col`` with one column per field rule."""
     parts = partitions or spark.sparkContext.defaultParallelism
-    base = spark.range(1, n + 1, 1, parts).withColumnRenamed("id", id_col)
+    return generate_fields(spark.range(1, n + 1, 1, parts).withColumnRenamed("id", id_col), fields, seed, id_col)
+
+
+def generate_fields(base: DataFrame, fields: dict[str, object], seed: int, id_col: str = "i") -> DataFrame:
+    """``base`` with one column per field rule, drawn from the row's ``id_col``."""
     cols = _columns(fields, seed, [F.col(id_col)])
-    return base.select(F.col(id_col), *[c.alias(k) for k, c in cols.items()])
+    return base.select("*", *[c.alias(k) for k, c in cols.items()])
+
+
+# Rows that one task numbers at a time.
+BLOCK_ROWS = 10_000
+
+
+def rows_like(histogram: DataFrame, value: str, count: str, scale: float = 1.0, id_col: str = "i") -> DataFrame:
+    """As many numbered rows for each ``value`` as its ``count`` says (times ``scale``), numbered from 1 without gaps.
+
+    The rows have exactly the measured distribution, its longest tail included.  They are made in blocks spread over
+    all tasks, so one very frequent value is no larger task than the rest; only the histogram itself, whose rows are
+    distinct values, is summed in order.
+    """
+    upto = F.coalesce(F.sum(count).over(Window.orderBy(value)), F.lit(0))
+    ends = histogram.select(value, F.round((upto - F.col(count)) * F.lit(scale)).cast("long").alias("_from"),
+                            F.round(upto * F.lit(scale)).cast("long").alias("_to")).filter("_to > _from")
+    blocks = ends.select(value, "_to", F.explode(F.sequence(F.col("_from"), F.col("_to") - 1, F.lit(BLOCK_ROWS).cast("long"))).alias("_from"))
+    last = F.least(F.col("_to"), F.col("_from") + BLOCK_ROWS)
+    return blocks.repartition("_from").select(F.explode(F.sequence(F.col("_from") + 1, last)).alias(id_col), value)
 
 
 def child_count(mean: float, seed: int, salt: str, *ids: Column) -> Column:
@@ -149,17 +183,18 @@ def child_count(mean: float, seed: int, salt: str, *ids: Column) -> Column:
     return F.greatest(F.lit(1), draw.cast("int"))
 
 
-def generate_children(df: DataFrame, mean: float, fields: dict[str, object], seed: int, into: str,
+def generate_children(df: DataFrame, mean: float | Column, fields: dict[str, object], seed: int, into: str,
                       id_col: str = "i", number_field: str = "line_number") -> DataFrame:
-    """Add an array ``into`` of children numbered 1..k in ``number_field``, k drawn by
-    ``child_count``; field rules see (parent id, child number) as their ids."""
-    k = child_count(mean, seed, f"{into}:count", F.col(id_col))
+    """Add an array ``into`` of children numbered 1..k in ``number_field``; field rules see (parent id, child number)
+    as their ids.  k is drawn by ``child_count`` around a mean, or is a column that says how many (none for 0)."""
+    k = mean if isinstance(mean, Column) else child_count(mean, seed, f"{into}:count", F.col(id_col))
 
     def child(n: Column) -> Column:
         cols = _columns(fields, seed, [F.col(id_col), n], {number_field: n})
         return F.struct(n.alias(number_field), *[c.alias(name) for name, c in cols.items()])
 
-    return df.withColumn(into, F.transform(F.sequence(F.lit(1), k), child))
+    numbers = F.when(k > 0, F.sequence(F.lit(1), k.cast("int"))).otherwise(F.array().cast("array<int>"))
+    return df.withColumn(into, F.transform(numbers, child))
 
 
 def generate_allocations(df: DataFrame, total: float, count: Column, seed: int, into: str,
@@ -182,7 +217,3 @@ def generate_allocations(df: DataFrame, total: float, count: Column, seed: int,
 
     split = F.aggregate(F.sequence(F.lit(1), count), init, step)
     return df.withColumn(into, split["lines"])
-
-
-# ---------------------------------------------------------------------------------------------
-# Sample collections of the two worked migration cases, for sizing runs before real data exists.

@@ -3,6 +3,7 @@ counts follow the truncated normal, splits add up exactly, and the synthetic ord
 matches the profile of the extracts it was built from."""
 
 import math
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -10,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from docshape.operators.synthetic import (
-    Choice, Const, DaysAgo, DecimalRange, IntRange, Padded, generate_allocations,
-    generate_children, generate_rows,
+    Choice, Const, DaysAgo, DecimalRange, IntRange, Numbered, Padded, generate_allocations,
+    generate_children, generate_rows, rows_like,
 )
 from docshape.plans import orders, synthetic
 from docshape.sources.tables import read_table
@@ -109,8 +110,25 @@ def test_synthetic_collection_matches_its_profile(spark, sf001):
         for x in r.lines:
             assert prof["qty"][0] <= x.qty_ordered <= prof["qty"][1]
             assert x.line_status in prof["line_statuses"] and x.sku[4:] == x.product_id[4:]
-    avg = sum(len(r.lines) for r in rows) / len(rows)
-    assert abs(avg - _expected_children(prof["mean_lines"])) < 0.1
+    real = orders.order_documents_from(spark, sf001).select(F.size("lines")).collect()
+    assert sorted(len(r.lines) for r in rows) == sorted(r[0] for r in real)
     # The synthetic collection goes through the same sizing as the real one.
     sized = docs.select(orders.bson_document_size(docs.schema).alias("b")).agg(F.min("b"), F.count("b")).first()
     assert sized[1] == len(rows) and sized[0] > 0
+
+
+def test_rows_like_a_histogram(spark):
+    counts = {0: 3, 2: 25_001, 900: 1}
+    histogram = spark.createDataFrame(list(counts.items()), "k int, n long")
+    rows = [(r.i, r.k) for r in rows_like(histogram, "k", "n").collect()]
+    assert sorted(i for i, _ in rows) == list(range(1, 25_006)) and Counter(k for _, k in rows) == counts
+    assert rows_like(histogram, "k", "n", scale=2.5).count() == 62_513
+    assert rows_like(histogram.limit(0), "k", "n").count() == 0
+
+
+def test_columns_with_thousands_of_values(spark):
+    frame = spark.range(5000).select(F.concat(F.lit("status "), F.col("id") + 1000).alias("s"))
+    rule = synthetic.observed_values(frame, "s")
+    assert rule == Numbered(5000, 11)
+    drawn = generate_rows(spark, 60_000, {"s": rule}, seed=3).agg(F.countDistinct("s"), F.min(F.length("s")), F.max(F.length("s"))).first()
+    assert drawn[0] == 5000 and drawn[1] == drawn[2] == 11
