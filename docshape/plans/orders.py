@@ -911,23 +911,41 @@ WHERE rank <= 10
 """
 
 
+def in_key_sample(key: list[str], fraction: float, seed: int) -> Column:
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
+    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2 ** 53)) < F.lit(float(fraction))
+
+
 def key_sample(df: DataFrame, key: list[str], fraction: float, seed: int) -> DataFrame:
     """Rows whose key hashes below ``fraction``: the decision depends on the key alone, so a parent
     and all of its children are kept or dropped together, on any partitioning."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
-    u = F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2 ** 53))
-    return df.filter(u < F.lit(float(fraction)))
+    return df.filter(in_key_sample(key, fraction, seed))
+
+
+def estimated_size(header: DataFrame, line: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Documents in a key-hash sample of orders, and the whole collection's size estimated from them.
+
+    Bytes per header row and per line row hardly vary, while the number of sampled orders and the lines of a large
+    order do.  So the sample gives the bytes per row, and exact row counts, read from the keys without a shuffle, give
+    the totals.
+    """
+    sizes = order_sizes(key_sample(header, ORDER_KEY, fraction, seed), key_sample(line, ORDER_KEY, fraction, seed),
+                        *[c for c in HEADER_COLUMNS if c not in ORDER_KEY])
+    alone = bson_document_size(SCHEMAS["order_header"], HEADER_COLUMNS) + element_size("lines", F.lit(5))
+    found = sizes.agg(F.count(F.lit(1)).alias("sampled_documents"), F.sum(alone).alias("header_bytes"),
+                      F.sum(F.col("bson_bytes") - alone).alias("line_bytes"))
+    for name, rows in [("header", header), ("line", line)]:
+        sampled = F.count_if(in_key_sample(ORDER_KEY, fraction, seed))
+        found = found.crossJoin(rows.agg(  # one-row aggregates
+            F.when(sampled > 0, F.count(F.lit(1)) / sampled).otherwise(0.0).alias(f"{name}_factor")))
+    size = F.col("header_bytes") * F.col("header_factor") + F.col("line_bytes") * F.col("line_factor")
+    return found.select("sampled_documents", F.coalesce(size, F.lit(0.0)).alias("est_size"))
 
 
 def sampled_collection_size(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
-    """Estimate the order collection's total size from a key-hash sample of orders with all their
-    lines.  Both extracts are filtered by the same key hash before any shuffle, so the job's cost
-    scales with the sample."""
-    header = key_sample(read_table(spark, root, "order_header"), ORDER_KEY, fraction, seed)
-    line = key_sample(read_table(spark, root, "order_line"), ORDER_KEY, fraction, seed)
-    sizes = order_sizes(header, line)
-    return sizes.agg(F.count(F.lit(1)).cast("long").alias("sampled_documents"),
-                     (F.coalesce(F.sum("bson_bytes"), F.lit(0)) / F.lit(float(fraction))).cast("double").alias("est_size"))
+    """Estimate the order collection's total size from a sample of orders with all their lines.  Both extracts are
+    filtered by the same key hash before any shuffle, so what is shuffled scales with the sample."""
+    return estimated_size(read_table(spark, root, "order_header"), read_table(spark, root, "order_line"), fraction, seed)
 
 
 # Candidate indexes whose distinct keys are estimated: (label, table, fields).

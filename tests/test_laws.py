@@ -136,3 +136,21 @@ def test_child_count_profile(spark, sf001):
         for q, v in [(0.5, r.p50_children), (0.99, r.p99_children)]:
             lo, hi = sum(1 for x in ns if x < v), sum(1 for x in ns if x <= v)
             assert lo - 0.01 * len(ns) - 1 <= q * len(ns) <= hi + 0.01 * len(ns) + 1
+
+
+def test_small_samples_estimate_the_size_within_five_percent(spark):
+    # Orders made up for the test; one of them holds a third of all lines.
+    ids = spark.range(100_000).select(F.lit("o").alias("org_id"), F.col("id").cast("string").alias("order_id"), "id")
+    lines = ids.select("*", F.explode(F.sequence(F.lit(1), F.when(F.col("id") == 7, 150_000).otherwise(F.col("id") % 5 + 1))).alias("line_number"))
+
+    def filled(rows, table):
+        return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit("1")).cast(f.dataType).alias(f.name)
+                             if f.dataType.typeName() != "timestamp" else F.lit(None).cast("timestamp").alias(f.name)
+                             for f in SCHEMAS[table].fields]).persist()
+
+    header, line = filled(ids, "order_header"), filled(lines, "order_line")
+    exact = orders.order_sizes(header, line).agg(F.sum("bson_bytes")).first()[0]
+    misses = [seed for seed in range(12) if abs(orders.estimated_size(header, line, 0.01, seed).first().est_size / exact - 1) > 0.05]
+    header.unpersist(), line.unpersist()
+    assert not misses
+    assert orders.estimated_size(header.limit(0), line.limit(0), 0.01, 0).first() == (0, 0.0)
