@@ -1,8 +1,8 @@
 """Token counts of whole texts without their token ids.
 
 Byte-level BPE encodes each pre-token on its own, so a text's count is a sum over its pre-tokens. Each
-distinct pre-token is encoded once and only its number of pieces kept; the pre-tokens of each document are
-joined to that table and their pieces summed, and no document's token ids are ever made.
+worker encodes a pre-token when it first meets it and keeps only its number of pieces; the pre-tokens of each
+document are looked up in that table and their pieces summed, and no document's token ids are ever made.
 """
 
 from __future__ import annotations
