@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docshape.operators.modelling import child_arrays, distinct_rows, empty_array_like
 from docshape.plans.orders import (
-    HEADER_COLUMNS, LINE_COLUMNS, LINE_FIELDS, LINE_ORDER, ORDER_KEY, distinct_headers, distinct_lines, order_documents,
+    HEADER_COLUMNS, LINE_COLUMNS, LINE_FIELDS, LINE_ORDER, ORDER_KEY, distinct_headers, order_documents,
 )
 from docshape.session import new_run_dir
 from docshape.sources.sinks import run_together, write_collection
@@ -31,13 +31,16 @@ def order_changes(old_header: DataFrame, old_line: DataFrame, header: DataFrame,
     orders = new.join(old, ORDER_KEY, "left")
     known = F.col("old").isNotNull()
 
-    sent = distinct_lines(line).join(new.select(*ORDER_KEY), ORDER_KEY, "left_semi")
-    held = distinct_lines(old_line).join(orders.filter(known).select(*ORDER_KEY), ORDER_KEY, "left_semi")
-    # A line on both sides adds up to zero.
-    sides = sent.withColumn("side", F.lit(1)).unionByName(held.withColumn("side", F.lit(-1)))
-    changed = sides.groupBy(*LINE_COLUMNS).agg(F.sum("side").alias("side")).filter("side <> 0")
-    for side, into in [(1, "lines_added"), (-1, "lines_removed")]:
-        part = changed.filter(F.col("side") == side)
+    # Both extracts are put together as they are read, before any join: Spark takes a union of two joined tables for one
+    # that is spread by key, which stops being so once it changes how one of them is joined.
+    sides = line.select(*LINE_COLUMNS, F.lit(True).alias("sent"), F.lit(False).alias("held")).unionByName(
+        old_line.select(*LINE_COLUMNS, F.lit(False).alias("sent"), F.lit(True).alias("held")))
+    lines = sides.groupBy(*LINE_COLUMNS).agg(F.max("sent").alias("sent"), F.max("held").alias("held"))
+    # Lines of the older extract count only for orders that it has a header of.
+    keys = orders.select(*ORDER_KEY, known.alias("known")).distinct()
+    changed = lines.join(keys, ORDER_KEY).withColumn("held", F.col("held") & F.col("known")).filter("sent <> held")
+    for side, into in [("sent", "lines_added"), ("held", "lines_removed")]:
+        part = changed.filter(side)
         orders = orders.join(child_arrays(part, ORDER_KEY, into, LINE_FIELDS, LINE_ORDER, distinct=False), ORDER_KEY, "left")
         orders = orders.withColumn(into, F.coalesce(into, empty_array_like(orders, into)))
 

@@ -129,6 +129,31 @@ def test_updates_to_null_and_unknown_orders(spark):
     assert updates.apply_order_changes(orders.order_documents(*frames[:2]).limit(0), changes).count() == 0
 
 
+def test_order_updates_do_not_depend_on_how_tables_are_joined(spark, scratch):
+    def write(name, orders_from, orders_to, total):
+        keys = spark.range(orders_from, orders_to).select(F.lit("o").alias("org_id"), F.col("id").cast("string").alias("order_id"))
+        lines = keys.select("*", F.explode(F.array(F.lit(1), F.lit(2))).alias("line_number"))
+        for table, rows, values in [("order_header", keys, {"order_total": F.lit(total)}), ("order_line", lines, {"sku": F.col("order_id")})]:
+            schema = SCHEMAS[table]
+            rows.select(*[(F.col(f.name) if f.name in rows.columns else values.get(f.name, F.lit(None))).cast(f.dataType).alias(f.name)
+                          for f in schema]).write.parquet(f"{scratch}/in/{table}{name}.parquet")
+
+    # Orders 1900 to 1999 are sent again unchanged, 2000 to 2099 are new.
+    write("", 0, 2000, 1)
+    write("_update", 1900, 2100, 1)
+    settings = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {s: spark.conf.get(s, None) for s in settings}
+    try:
+        for limit in ["-1", "2k", "5k", "10k", "20k", "50k", "200k", "10m"]:
+            for s, value in zip(settings, [limit, "5k"]):
+                spark.conf.set(s, value)
+            found = updates.derive_order_updates(spark, f"{scratch}/in", f"{scratch}/{limit}").collect()
+            assert {(int(r.order_id), r.operation, len(r.lines_added)) for r in found} == {(i, "insert", 2) for i in range(2000, 2100)}, limit
+    finally:
+        for s, value in before.items():
+            spark.conf.unset(s) if value is None else spark.conf.set(s, value)
+
+
 # Payloads made up for the test.
 PAYLOADS = [
     ('{"a": 1, "stops": [{"code": "é"}, {"code": "long"}, {"code": 5.0}], "b": null}', [
