@@ -7,13 +7,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from docshape.llm import resampling, wordbytes
 from docshape.llm.components import smallest_reachable
 from docshape.llm.divergence import source_divergence
-from docshape.llm.ngram_join import similar_documents
+from docshape.llm.ngram_join import PAIRED, SIZE_BITS, _candidates, similar_documents
 from docshape.llm.resampling import resample
 
 # Texts made up for these tests, odd ones included.
@@ -66,6 +67,19 @@ def test_similar_documents_equal_the_comparison_of_all_pairs(spark, words, perce
     assert sorted(map(tuple, similar_documents(docs, words=words, percent=percent).collect())) == _groups(texts, words, percent)
 
 
+@pytest.mark.parametrize("n", [2, PAIRED + 8])
+def test_similar_sets_meet_whatever_their_size(n):
+    """Sets that share one n-gram, as rows sorted by one number; the large ones don't fit in its bits for sizes."""
+    for smallest in [100, (1 << SIZE_BITS) - 5, 1 << (SIZE_BITS + 2)]:
+        sizes = [smallest + i % 10 if smallest >> SIZE_BITS else smallest + i // 4 for i in range(n)]
+        at = [-7 << SIZE_BITS | min(s, (1 << SIZE_BITS) - 1) for s in sizes]
+        rows = pa.record_batch([pa.array(c, pa.int64()) for c in [at, sizes, range(n), range(n)]], ["gram_size", "rest", "key_1", "key_2"])
+        found = pa.Table.from_batches(_candidates(80)(iter([rows.slice(0, 1), rows.slice(1)]))).to_pydict()
+        names = [np.array([i, i]).tobytes() for i in range(n)]
+        assert {*zip(names, names[1:])} <= {*zip(found["a"], found["b"])}
+        assert set(found["chained"]) == {n > PAIRED}
+
+
 def test_no_documents_give_no_groups(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
